@@ -25,6 +25,7 @@ from tokenlens.operators.ordering import (
     newest_first_order,
     running_totals,
 )
+from tokenlens.operators.logs import DECODED_PARTIES_SQL
 from tokenlens.operators.stats import exact_median
 
 
@@ -259,3 +260,68 @@ def moving_avg_time_per_token(decoded: DataFrame, txns: DataFrame, blocks: DataF
     out = moving_avg_time(pairs, "gas_price", F.col("block_time"), width, keys=["token"])
     return out.select("token", "tx_hash", "ts", "gas_price", "window_rows", "avg_gas")
 
+
+
+# Reference SQL (DuckDB) over the decoded transfers (prefix DECODED_PARTIES_SQL).
+COUNT_TRANSACTIONS_SQL = DECODED_PARTIES_SQL + """
+SELECT token, count(*) AS transfer_logs, count(DISTINCT tx_hash) AS transactions FROM decoded GROUP BY token
+"""
+
+_SIDES = """, sides AS (
+  SELECT token, tx_hash, block_number, from_address AS account, 1 AS sent, 0 AS received FROM decoded
+  UNION ALL
+  SELECT token, tx_hash, block_number, to_address AS account, 0 AS sent, 1 AS received FROM decoded
+)
+"""
+
+ACCOUNT_ACTIVITY_COUNTS_SQL = DECODED_PARTIES_SQL + _SIDES + """
+SELECT token, account, CAST(sum(sent) AS BIGINT) AS sent, CAST(sum(received) AS BIGINT) AS received,
+       count(DISTINCT tx_hash) AS transactions, min(block_number) AS first_block, max(block_number) AS last_block
+FROM sides GROUP BY token, account
+"""
+
+COUNTERPARTY_PAIRS_SQL = DECODED_PARTIES_SQL + """
+SELECT token, from_address, to_address, count(*) AS transfers, count(DISTINCT tx_hash) AS transactions,
+       min(block_number) AS first_block, max(block_number) AS last_block
+FROM decoded GROUP BY token, from_address, to_address
+"""
+
+TOP_ACCOUNTS_BY_TRANSFERS_SQL = DECODED_PARTIES_SQL + _SIDES + """
+, per AS (SELECT token, account, count(DISTINCT tx_hash) AS transactions FROM sides GROUP BY token, account)
+SELECT token, CAST(rank AS INTEGER) AS rank, account, transactions FROM (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY transactions DESC, account) AS rank FROM per
+) WHERE rank <= 10
+"""
+
+DAILY_GAS_BY_TOKEN_SQL = DECODED_PARTIES_SQL + """
+, per_tx AS (
+  SELECT d.token, CAST(to_timestamp(b.block_time) AT TIME ZONE 'UTC' AS DATE) AS day, d.tx_hash, count(*) AS logs
+  FROM decoded d JOIN chain_blocks b USING (block_number) GROUP BY 1, 2, 3
+)
+SELECT p.token, p.day, CAST(sum(p.logs) AS BIGINT) AS transfers, count(*) AS transactions,
+       count(t.gas_price) AS priced_transactions, CAST(coalesce(sum(t.gas_price), 0) AS DECIMAL(38,0)) AS gas_sum
+FROM per_tx p LEFT JOIN chain_txns t USING (tx_hash) GROUP BY p.token, p.day
+"""
+
+DAILY_MEDIAN_GAS_SQL = """
+WITH v AS (
+  SELECT CAST(to_timestamp(b.block_time) AT TIME ZONE 'UTC' AS DATE) AS day, CAST(t.gas_price AS HUGEINT) AS g,
+         t.gas_price
+  FROM chain_txns t JOIN chain_blocks b USING (block_number) WHERE t.gas_price IS NOT NULL
+), r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY g) AS rk, count(*) OVER (PARTITION BY day) AS n FROM v)
+SELECT day, n,
+       CAST(CAST(sum(g) FILTER (WHERE rk IN ((n + 1) // 2, (n + 2) // 2)) AS DECIMAL(38,1))
+            * CASE WHEN n % 2 = 0 THEN 0.5 ELSE 1.0 END AS DECIMAL(38,1)) AS median_gas,
+       min(gas_price) AS min_gas, max(gas_price) AS max_gas
+FROM r GROUP BY day, n
+"""
+
+MEDIAN_GAS_BY_TOKEN_SQL = DECODED_PARTIES_SQL + """
+, v AS (SELECT DISTINCT d.token, d.tx_hash, CAST(t.gas_price AS HUGEINT) AS g
+        FROM decoded d JOIN chain_txns t USING (tx_hash) WHERE t.gas_price IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY token ORDER BY g) AS rk, count(*) OVER (PARTITION BY token) AS n FROM v)
+SELECT token, n,
+       CAST(CAST(sum(g) FILTER (WHERE rk IN ((n + 1) // 2, (n + 2) // 2)) AS DECIMAL(38,1))
+            * CASE WHEN n % 2 = 0 THEN 0.5 ELSE 1.0 END AS DECIMAL(38,1)) AS median_gas
+FROM r GROUP BY token, n
+"""

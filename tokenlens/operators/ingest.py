@@ -170,3 +170,10 @@ def upsert_counts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_old").isNull(), 1)).alias("added"),
         F.count(F.when(F.col("_new").isNull(), 1)).alias("kept"),
     )
+
+
+# Reference SQL (DuckDB) for the head block.
+HEAD_BLOCK_SQL = """
+SELECT block_number AS head, to_timestamp(block_time) AS head_time
+FROM chain_blocks ORDER BY block_number DESC LIMIT 1
+"""

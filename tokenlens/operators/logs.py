@@ -138,3 +138,38 @@ def decoded_for(logs: DataFrame, token: str | None = None, account: str | None =
     narrowed = logs.join(keys, LOG_KEY, "left_semi")
     out = decode_transfers(narrowed)
     return out.where(cond)
+
+
+# Reference SQL (DuckDB) for the decoded transfers without the amount: usable Transfer
+# logs, one row per log key keeping the latest-ingested version. Used as a CTE prefix.
+DECODED_PARTIES_SQL = """
+WITH usable AS (
+  SELECT * FROM tx_logs
+  WHERE NOT removed AND len(topics) = 3
+    AND list_bool_and(list_transform(topics, lambda t: coalesce(regexp_full_match(t, '0x[0-9a-fA-F]{64}'), false)))
+    AND lower(topics[1]) = '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef'
+    AND coalesce(regexp_full_match(data, '0x[0-9a-fA-F]{64}'), false)
+), decoded AS (
+  SELECT tx_hash, block_number, log_index, lower(address) AS token,
+         '0x' || lower(substr(topics[2], 27, 40)) AS from_address,
+         '0x' || lower(substr(topics[3], 27, 40)) AS to_address,
+         ltrim(lower(substr(data, 3, 64)), '0') = '' AS zero_amount
+  FROM usable
+  QUALIFY row_number() OVER (PARTITION BY tx_hash, block_number, log_index
+                             ORDER BY ingested_at DESC, address, data) = 1
+)
+"""
+
+QUARANTINE_BAD_LOGS_SQL = """
+SELECT tx_hash, block_number, log_index, address,
+  CASE WHEN removed THEN 'removed'
+       WHEN coalesce(len(topics), 0) = 0 THEN 'no_topics'
+       WHEN len(topics) <> 3 THEN 'topic_count'
+       WHEN NOT list_bool_and(list_transform(topics, lambda t: coalesce(regexp_full_match(t, '0x[0-9a-fA-F]{64}'), false))) THEN 'bad_topic'
+       WHEN data IS NULL THEN 'no_data'
+       WHEN NOT regexp_full_match(data, '0x[0-9a-fA-F]{64}') THEN 'bad_data' END AS reason
+FROM tx_logs
+WHERE (coalesce(lower(topics[1]) = '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef', false)
+       OR coalesce(len(topics), 0) = 0)
+  AND reason IS NOT NULL
+"""

@@ -170,3 +170,31 @@ def parse_amount_text(stored: DataFrame) -> DataFrame:
         F.when(F.length(canon) <= 38, canon.cast("decimal(38,0)")).alias("amount_value"),
         F.coalesce(canon.isNotNull() & fits, F.lit(False)).alias("fits_uint256"),
     )
+
+
+# Reference SQL (DuckDB) for the health checks.
+LATE_LOG_REPORT_SQL = """
+SELECT CAST(to_timestamp(b.block_time) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(floor(epoch(l.ingested_at)) AS BIGINT) - b.block_time > 3600) AS late_rows,
+       max(CAST(floor(epoch(l.ingested_at)) AS BIGINT) - b.block_time) AS max_delay
+FROM tx_logs l JOIN chain_blocks b USING (block_number) GROUP BY 1
+"""
+
+DUPLICATE_LOG_REPORT_SQL = """
+SELECT tx_hash, block_number, log_index, count(*) AS copies,
+       count(*) - count(DISTINCT (address, topics, data, tx_hash, block_number, log_index, removed, ingested_at)) AS exact_copies,
+       count(*) FILTER (WHERE removed) AS removed_rows,
+       count(DISTINCT (address, topics, data)) AS variants,
+       min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM tx_logs GROUP BY tx_hash, block_number, log_index HAVING count(*) > 1
+"""
+
+STORED_TRANSFERS_BY_DAY_SQL = """
+WITH s AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM stored_transfers),
+a AS (SELECT day, count(DISTINCT x) AS accounts FROM (
+        SELECT day, lower(from_address) AS x FROM s UNION ALL SELECT day, lower(to_address) FROM s) GROUP BY day)
+SELECT s.day, count(*) AS rows, count(*) FILTER (WHERE gas_price IS NULL) AS unpriced,
+       count(*) FILTER (WHERE gas_price = 0) AS zero_priced, any_value(a.accounts) AS accounts,
+       min(block_number) AS first_block, max(block_number) AS last_block
+FROM s JOIN a USING (day) GROUP BY s.day
+"""

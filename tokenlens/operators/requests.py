@@ -107,3 +107,19 @@ def request_fill_counts(logs: DataFrame, txns: DataFrame, blocks: DataFrame, req
         F.count(F.lit(1)).alias("stored")
     )
     return usable.select("request_id").join(cut, "request_id", "left").join(stored, "request_id", "left").fillna(0)
+
+
+# Reference SQL (DuckDB) for the request check.
+VALIDATE_FILL_REQUESTS_SQL = """
+WITH c AS (
+  SELECT request_id, lower(trim(account)) AS account, lower(trim(token)) AS token, min_transactions,
+    CASE WHEN NOT coalesce(regexp_full_match(lower(trim(account)), '0x[0-9a-f]{40}'), false) THEN 'bad_account'
+         WHEN NOT coalesce(regexp_full_match(lower(trim(token)), '0x[0-9a-f]{40}'), false) THEN 'bad_token'
+         WHEN min_transactions IS NULL THEN 'no_threshold'
+         WHEN min_transactions <= 0 THEN 'bad_threshold' END AS reason
+  FROM fill_requests
+)
+SELECT request_id, account, token, min_transactions, reason IS NULL AS usable, reason,
+       CASE WHEN reason IS NULL AND min(request_id) OVER w < request_id THEN min(request_id) OVER w END AS duplicate_of
+FROM c WINDOW w AS (PARTITION BY reason IS NULL, account, token, min_transactions)
+"""

@@ -179,3 +179,48 @@ def with_total_count(staff: DataFrame, value: str = "salary", tie: str = "employ
     return ranked.unionByName(unranked).crossJoin(F.broadcast(counts)).select(
         tie, value, "total", "valued", "rank_asc"
     )
+
+
+# Reference SQL (DuckDB) for the statistics over the stored table.
+SUM_BY_DATE_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+       strftime(CAST(timezone('UTC', ts) AS DATE), '%Y-%m-%d') AS day_text,
+       CAST(sum(gas_price) AS DECIMAL(38,0)) AS gas_sum,
+       CAST(CAST(sum(gas_price) AS HUGEINT) AS VARCHAR) AS sum_text,
+       count(*) AS rows
+FROM stored_transfers WHERE gas_price IS NOT NULL GROUP BY 1, 2
+"""
+
+REPORT_COUNTS_SQL = """
+SELECT count(*) AS events, count(gas_price) AS avg_points,
+       count(DISTINCT CASE WHEN gas_price IS NOT NULL THEN CAST(timezone('UTC', ts) AS DATE) END) AS days
+FROM stored_transfers
+"""
+
+PRICED_TRANSFERS_SQL = "SELECT * FROM stored_transfers WHERE gas_price IS NOT NULL"
+
+# Median by middle ranks over integer cents, so no decimal average is rounded.
+MEDIAN_SALARY_SQL = """
+WITH v AS (SELECT CAST(salary * 100 AS HUGEINT) AS c,
+                  row_number() OVER (ORDER BY salary) AS r, count(*) OVER () AS n
+           FROM staff_pay WHERE salary IS NOT NULL)
+SELECT CAST(CAST(sum(c) AS DECIMAL(38,2)) * CASE WHEN count(*) = 2 THEN 0.005 ELSE 0.01 END AS DECIMAL(14,6))
+       AS median_salary
+FROM v WHERE r IN ((n + 1) // 2, (n + 2) // 2)
+"""
+
+EXACT_MEDIAN_GAS_SQL = """
+WITH v AS (SELECT CAST(gas_price AS HUGEINT) AS g,
+                  row_number() OVER (ORDER BY gas_price) AS r, count(*) OVER () AS n
+           FROM stored_transfers WHERE gas_price IS NOT NULL),
+m AS (SELECT CAST(CAST(sum(g) AS DECIMAL(38,1)) * CASE WHEN count(*) = 2 THEN 0.5 ELSE 1.0 END AS DECIMAL(38,1)) AS median_gas
+      FROM v WHERE r IN ((n + 1) // 2, (n + 2) // 2))
+SELECT (SELECT count(gas_price) FROM stored_transfers) AS n, median_gas FROM m
+"""
+
+WITH_TOTAL_COUNT_SQL = """
+SELECT employee_id, salary, count(*) OVER () AS total, count(salary) OVER () AS valued,
+       CASE WHEN salary IS NOT NULL THEN
+         row_number() OVER (PARTITION BY salary IS NULL ORDER BY salary, employee_id) END AS rank_asc
+FROM staff_pay
+"""
