@@ -18,6 +18,8 @@ from tokenlens.plans.fill import FillSettings, fill
 from tokenlens.sources.sinks import new_location, write_json, write_version
 from tokenlens.sources.tables import ChainTables, read_table, read_transfers
 from tokenlens.schemas import TRANSFERS
+from tokenlens.streaming import jobs as streams
+from tokenlens.streaming.core import stream_root
 
 
 def default_settings(t: ChainTables) -> FillSettings:
@@ -408,3 +410,116 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_report_json(df: DataFrame, spark: SparkSession, name: str) -> str:
     return write_json(df, new_location(spark, name))
+
+
+# Streams: each consumes its table as a stream into a fresh folder and returns the
+# final result once everything available has been applied.
+
+
+def stream_ingest_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    table = streams.stream_ingest_transfers(
+        spark, t.path("tx_logs"), t.txns, t.blocks, t.stored, default_settings(t), stream_root(spark, "ingest")
+    )
+    return table.read()
+
+
+def stream_gas_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    stats_table = streams.stream_ingest_transfers(
+        spark, t.path("tx_logs"), t.txns, t.blocks, t.stored, default_settings(t), stream_root(spark, "gas_stats"),
+        with_stats=True,
+    )
+    return stats_table.read()
+
+
+def stream_fill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    table = streams.stream_fill_requests(
+        spark, t.path("fill_requests"), t.logs, t.txns, t.blocks, t.stored, stream_root(spark, "requests")
+    )
+    return table.read()
+
+
+def stream_daily_gas_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return streams.stream_daily_gas_sum(spark, t.path("tx_logs"), t.txns, t.blocks, stream_root(spark, "daily")).read()
+
+
+def stream_moving_avg_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return streams.stream_moving_avg_time(
+        spark, t.path("tx_logs"), t.txns, t.blocks, default_settings(t).token, stream_root(spark, "avg_time")
+    ).read()
+
+
+def stream_dedupe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return streams.stream_dedupe_logs(spark, t.path("tx_logs"), stream_root(spark, "dedupe"))
+
+
+def stream_account_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return streams.stream_account_filter(spark, t.path("tx_logs"), default_settings(t).account, stream_root(spark, "account"))
+
+
+def stream_quarantine_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return streams.stream_quarantine_logs(spark, t.path("tx_logs"), stream_root(spark, "quarantine"))
+
+
+def threshold_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.plans.maintenance import threshold_by_ranges as by_rounds
+
+    t = ChainTables(spark, tables_dir)
+    return by_rounds(t.logs, t.blocks, default_settings(t))
+
+
+# Approximate statistics and models
+
+
+def approx_median_gas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.approx import approx_median_gas as approx_median
+
+    return approx_median(ChainTables(spark, tables_dir).txns)
+
+
+def approx_daily_gas_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.approx import approx_daily_gas_quantiles as quantiles
+
+    t = ChainTables(spark, tables_dir)
+    return quantiles(t.txns, t.blocks)
+
+
+def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.approx import approx_distinct_senders as distinct_senders
+
+    return distinct_senders(_decoded(ChainTables(spark, tables_dir)))
+
+
+def sampled_gas_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.approx import sampled_gas_average as sampled
+
+    t = ChainTables(spark, tables_dir)
+    return sampled(t.txns, t.blocks)
+
+
+def approx_top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.approx import approx_top_tokens as top_tokens
+
+    t = ChainTables(spark, tables_dir)
+    return top_tokens(_decoded(t), t.blocks)
+
+
+def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.models import gas_price_forecast as forecast
+
+    t = ChainTables(spark, tables_dir)
+    return forecast(t.txns, t.blocks, model_path=new_location(spark, "models/median_forecast"))
+
+
+def gas_price_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tokenlens.operators.models import gas_price_anomaly as anomaly
+
+    t = ChainTables(spark, tables_dir)
+    return anomaly(t.txns, t.blocks)
