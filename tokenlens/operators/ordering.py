@@ -124,18 +124,16 @@ def moving_avg_rows(
     """Mean of `value` over the current row and up to `rows - 1` rows before it, exactly.
 
     Positions come from the prefix scan. The order is then cut into chunks of `chunk`
-    positions; the last `rows - 1` rows of each chunk are copied into the next one, so a
-    window partitioned by chunk sees every row's full frame. Only the copy in a row's
+    positions; each row is also copied into the later chunks its next `rows - 1`
+    positions fall in, so a window partitioned by chunk sees every row's full frame. Only the copy in a row's
     own chunk is kept. Adds `pos`, the running sum, `moving_avg` and `window_size`; the
     mean is rounded to an integer with halves up.
     """
     keys = list(keys)
     stats = running_sum(df, value, order, levels, keys, pos=pos, name=running)
     own = F.floor((F.col(pos) - 1) / chunk).cast("bigint")
-    spill = F.pmod(F.col(pos) - 1, F.lit(chunk)) >= chunk - (rows - 1)
-    copies = stats.withColumn("_own", own).withColumn(
-        "_chunk", F.explode(F.when(spill, F.array(own, own + 1)).otherwise(F.array(own)))
-    )
+    reach = F.floor((F.col(pos) - 1 + (rows - 1)) / chunk).cast("bigint")
+    copies = stats.withColumn("_own", own).withColumn("_chunk", F.explode(F.sequence(own, reach)))
     w = Window.partitionBy(*keys, "_chunk").orderBy(pos).rowsBetween(-(rows - 1), 0)
     framed = copies.select(
         "*",
