@@ -8,14 +8,14 @@ checkpoint: committed batches are not applied twice and late rows are merged in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokenlens.functions import evm
 from tokenlens.operators import ingest
 from tokenlens.functions.exact import utc_date
-from tokenlens.operators.logs import LOG_KEY, decode_columns, decode_without_dedupe, quarantine_bad_logs
+from tokenlens.operators.logs import LOG_KEY, decode_columns, quarantine_bad_logs
 from tokenlens.operators.ordering import moving_avg_time
 from tokenlens.operators.report import gas_stats
 from tokenlens.operators.requests import requests_incoming, validate_fill_requests
@@ -25,11 +25,21 @@ from tokenlens.schemas import FILL_REQUESTS, TRANSFERS, TX_LOGS
 from tokenlens.streaming.core import VersionedTable, run_to_end, stream_table
 from tokenlens.sources.tables import path_exists
 
-BEST_LOG = T.StructType(
+UNMATCHED = T.StructType(
     [
         T.StructField("tx_hash", T.StringType()),
         T.StructField("block_number", T.LongType()),
-        T.StructField("log_index", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+VERSION = T.StructType(
+    [
+        T.StructField("_order", T.LongType()),
+        T.StructField("_address", T.StringType()),
+        T.StructField("_data", T.StringType()),
+        T.StructField("_topics", T.ArrayType(T.StringType())),
         T.StructField("ingested_at", T.TimestampType()),
         T.StructField("token", T.StringType()),
         T.StructField("from_address", T.StringType()),
@@ -38,23 +48,54 @@ BEST_LOG = T.StructType(
     ]
 )
 
-UNMATCHED = T.StructType(
+RESOLVED = T.StructType(
     [
         T.StructField("tx_hash", T.StringType()),
         T.StructField("block_number", T.LongType()),
-        T.StructField("reason", T.StringType()),
+        T.StructField("log_index", T.IntegerType()),
+        T.StructField("v", VERSION),
     ]
 )
 
 
-def _account_rows(batch: DataFrame, settings: FillSettings, head: int) -> DataFrame:
-    a = settings.account
-    rows = decode_without_dedupe(batch).where(
-        (F.col("token") == settings.token)
-        & ((F.col("from_address") == a) | (F.col("to_address") == a))
-        & (F.col("block_number") <= head)
+def latest_versions(stream: DataFrame) -> DataFrame:
+    """Per log key, the latest-ingested usable version seen so far, as a stateful stream.
+
+    The running minimum of (-ingested time, address, data, topics) is kept in the state
+    store; in update mode each micro-batch carries only the keys whose version changed.
+    This is the streaming form of the dedupe inside decode_transfers.
+    """
+    usable = stream.where(evm.is_usable_transfer())
+    v = F.struct(
+        (-F.unix_micros("ingested_at")).alias("_order"),
+        F.col("address").alias("_address"),
+        F.col("data").alias("_data"),
+        F.col("topics").alias("_topics"),
+        "ingested_at",
+        *decode_columns()[3:],
     )
-    return rows.select(*[f.name for f in BEST_LOG.fields])
+    return usable.select(*LOG_KEY, v.alias("v")).groupBy(*LOG_KEY).agg(F.min("v").alias("v"))
+
+
+def merge_versions(state: DataFrame, updates: DataFrame, relevant) -> DataFrame:
+    """Replace the state's rows for changed keys; keep keys that are or were relevant."""
+    known = updates.join(state.select(*LOG_KEY), LOG_KEY, "left_semi")
+    changed = updates.where(relevant).unionByName(known).dropDuplicates(LOG_KEY)
+    return state.join(changed.select(*LOG_KEY), LOG_KEY, "left_anti").unionByName(changed)
+
+
+def flat(resolved: DataFrame) -> DataFrame:
+    return resolved.select(*LOG_KEY, "v.ingested_at", "v.token", "v.from_address", "v.to_address", "v.amount")
+
+
+def run_updates(stream: DataFrame, apply, checkpoint: str) -> None:
+    query = (
+        stream.writeStream.outputMode("update").foreachBatch(apply)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def _head(blocks: DataFrame) -> int:
@@ -74,31 +115,32 @@ def stream_ingest_transfers(
 ) -> VersionedTable:
     """Keep the transfers table upserted with the account's priced transfers as logs arrive.
 
-    State is the last log per transaction seen so far; each batch merges into it and
-    rebuilds the incoming rows, so a late log with a larger (block, log_index) replaces
-    an earlier choice. Unmatched rows are reported per version.
+    The state store resolves each log's latest version; the job keeps those of the
+    account and token (and of keys that once were) and rebuilds the incoming rows from
+    them each batch, so a late log with a larger (block, log_index) replaces an earlier
+    choice. Unmatched rows are reported per version.
     """
     head = _head(blocks)
-    best = VersionedTable(spark, f"{root}/best", BEST_LOG)
+    a = settings.account
+    state = VersionedTable(spark, f"{root}/versions", RESOLVED)
     table = VersionedTable(spark, f"{root}/transfers", TRANSFERS)
     unmatched = VersionedTable(spark, f"{root}/unmatched", UNMATCHED)
     stats = VersionedTable(spark, f"{root}/gas_stats", _GAS_STATS) if with_stats else None
+    relevant = (F.col("v.token") == settings.token) & ((F.col("v.from_address") == a) | (F.col("v.to_address") == a))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not best.has(batch_id):
-            merged = ingest.dedupe_last(
-                best.read().unionByName(_account_rows(batch, settings, head)),
-                order=("block_number", "log_index", "ingested_at"),
-            )
-            best.commit(merged, batch_id)
-        last = best.read(batch_id)
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        if not state.has(batch_id):
+            state.commit(merge_versions(state.read(), updates, relevant), batch_id)
+        current = flat(state.read(batch_id).where(relevant)).where(F.col("block_number") <= head)
+        last = ingest.dedupe_last(current)
         incoming = ingest.normalize_transfers(drop_unpriced(ingest.enrich_transfers(last, txns, blocks)))
         table.commit(ingest.upsert_transfers(stored, incoming), batch_id)
         unmatched.commit(ingest.unmatched_transfers(last, txns, blocks), batch_id)
         if stats is not None:
             stats.commit(gas_stats(table.read(batch_id)), batch_id)
 
-    run_to_end(stream_table(spark, logs_path, TX_LOGS, files_per_batch), apply, f"{root}/checkpoint")
+    logs = stream_table(spark, logs_path, TX_LOGS, files_per_batch)
+    run_updates(latest_versions(logs), apply, f"{root}/checkpoint")
     return stats if stats is not None else table
 
 
@@ -214,26 +256,26 @@ def stream_moving_avg_time(
     """Each transaction's trailing-window average gas price for one token, revised as rows arrive."""
     tok = token.strip().lower()
     times = blocks.select("block_number", "block_time")
-    state = VersionedTable(spark, f"{root}/tx_time", _TX_TIME)
+    state = VersionedTable(spark, f"{root}/versions", RESOLVED)
     out = VersionedTable(spark, f"{root}/averages", _AVG_TIME)
+    relevant = F.col("v.token") == tok
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(updates: DataFrame, batch_id: int) -> None:
         if not state.has(batch_id):
-            seen = (
-                batch.where(evm.is_usable_transfer() & (F.lower("address") == tok))
-                .select("tx_hash", "block_number")
-                .join(times, "block_number")
-                .select("tx_hash", "block_time")
-            )
-            merged = state.read().unionByName(seen).groupBy("tx_hash").agg(F.max("block_time").alias("block_time"))
-            state.commit(merged, batch_id)
-        priced = state.read(batch_id).join(
+            state.commit(merge_versions(state.read(), updates, relevant), batch_id)
+        per_tx = (
+            flat(state.read(batch_id).where(relevant))
+            .join(times, "block_number")
+            .groupBy("tx_hash")
+            .agg(F.max("block_time").alias("block_time"))
+        )
+        priced = per_tx.join(
             txns.where(F.col("gas_price").isNotNull()).select("tx_hash", "gas_price"), "tx_hash"
         ).select("tx_hash", F.timestamp_seconds("block_time").alias("ts"), "gas_price", "block_time")
-        avg = moving_avg_time(priced, "gas_price", F.col("block_time"), width)
-        out.commit(avg, batch_id)
+        out.commit(moving_avg_time(priced, "gas_price", F.col("block_time"), width), batch_id)
 
-    run_to_end(stream_table(spark, logs_path, TX_LOGS, files_per_batch), apply, f"{root}/checkpoint")
+    logs = stream_table(spark, logs_path, TX_LOGS, files_per_batch)
+    run_updates(latest_versions(logs), apply, f"{root}/checkpoint")
     return out
 
 
@@ -300,27 +342,25 @@ def stream_account_filter(
 ) -> DataFrame:
     """Every decoded Transfer one account sends or receives, appended per batch.
 
-    Batches are written to their own folders (a replayed batch overwrites only its own
-    folder); the result keeps the latest-ingested version of each log.
+    Each batch appends the logs whose latest version changed, flagged by whether that
+    version involves the account; a replayed batch overwrites only its own folder. The
+    result is each log's final version where it involves the account.
     """
     a = account.strip().lower()
     out = f"{root}/rows"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_without_dedupe(batch).where((F.col("from_address") == a) | (F.col("to_address") == a))
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    run_to_end(stream_table(spark, logs_path, TX_LOGS, files_per_batch), apply, f"{root}/checkpoint")
-    rows = _batches(
-        spark, out,
-        "tx_hash string, block_number bigint, log_index int, token string, from_address string, "
-        "to_address string, amount string, ingested_at timestamp",
-    )
-    w = Window.partitionBy(*LOG_KEY).orderBy(
-        F.col("ingested_at").desc(), "token", "from_address", "to_address", "amount"
-    )
-    latest = rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-    return latest.select("tx_hash", "block_number", "log_index", "token", "from_address", "to_address", "amount")
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        matches = (F.col("v.from_address") == a) | (F.col("v.to_address") == a)
+        updates.withColumn("matches", matches).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    logs = stream_table(spark, logs_path, TX_LOGS, files_per_batch)
+    run_updates(latest_versions(logs), apply, f"{root}/checkpoint")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "tx_hash string, block_number bigint, log_index int, token string, "
+                                         "from_address string, to_address string, amount string")
+    emitted = spark.read.parquet(out)
+    final = emitted.groupBy(*LOG_KEY).agg(F.min(F.struct("v", "matches")).alias("m"))
+    return final.where("m.matches").select(*LOG_KEY, "m.v.token", "m.v.from_address", "m.v.to_address", "m.v.amount")
 
 
 def stream_quarantine_logs(spark: SparkSession, logs_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
