@@ -20,7 +20,12 @@ def test_no_python_udfs_in_core_jobs(spark, sf001):
 def test_scan_pushes_block_and_address_filters(spark, sf001):
     t = jobs.ChainTables(spark, sf001)
     df = logops.scan_logs(t.logs, "0x" + "ab" * 20, 21900000, 21900500)
-    text = plan(df)
+    # The scan's metadata text is cut short by default; show the whole filter list.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters" in text and "block_number" in text.split("PushedFilters")[1].split("]")[0]
     assert "GreaterThanOrEqual(address" in text
 

@@ -38,17 +38,22 @@ def is_transfer_topic(topics: str = "topics") -> Column:
     return _flag(F.lower(F.get(F.col(topics), 0)) == F.lit(TRANSFER_TOPIC))
 
 
-def words_well_formed(topics: str = "topics") -> Column:
-    return _flag(F.forall(F.col(topics), lambda t: t.rlike(WORD_PATTERN)))
-
-
 def data_is_word(data: str = "data") -> Column:
     return _flag(F.col(data).rlike(WORD_PATTERN))
 
 
+def _three_words(topics: str = "topics") -> Column:
+    """Topics 1 and 2 are well-formed words (topic 0 is checked by equality)."""
+    t = F.col(topics)
+    return _flag(F.get(t, 1).rlike(WORD_PATTERN)) & _flag(F.get(t, 2).rlike(WORD_PATTERN))
+
+
 def is_transfer_shaped() -> Column:
-    """Three well-formed topics led by the Transfer hash and one data word, whatever `removed` says."""
-    return (topic_count() == 3) & is_transfer_topic() & words_well_formed() & data_is_word()
+    """Three well-formed topics led by the Transfer hash and one data word, whatever `removed` says.
+
+    Cheap tests come first and no lambda is used, so the predicate stays in generated code.
+    """
+    return (topic_count() == 3) & is_transfer_topic() & data_is_word() & _three_words()
 
 
 def is_usable_transfer() -> Column:
@@ -62,7 +67,7 @@ def reject_reason() -> Column:
         F.when(_flag(F.col("removed")), "removed")
         .when(topic_count() == 0, "no_topics")
         .when(topic_count() != 3, "topic_count")
-        .when(~words_well_formed(), "bad_topic")
+        .when(~_three_words(), "bad_topic")
         .when(F.col("data").isNull(), "no_data")
         .when(~data_is_word(), "bad_data")
     )

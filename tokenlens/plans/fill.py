@@ -8,6 +8,7 @@ same rows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,9 @@ from tokenlens.functions.evm import ADDRESS_PATTERN
 from tokenlens.operators import ingest
 from tokenlens.operators.logs import decoded_for
 from tokenlens.operators.stats import drop_unpriced
-from tokenlens.sources.sinks import new_location, write_version
+from tokenlens.sources.sinks import new_location, work_dir, write_version
 from tokenlens.sources.tables import read_transfers
 
-import re
-
 
 @dataclass(frozen=True)
 class FillSettings:
@@ -60,11 +59,19 @@ def fill(
     blocks: DataFrame,
     existing: DataFrame,
     settings: FillSettings,
+    materialize: bool = False,
 ) -> FillResult:
-    """The fill as a lazy plan: threshold, dedupe, lookups, price filter, upsert."""
+    """The fill as a lazy plan: threshold, dedupe, lookups, price filter, upsert.
+
+    With `materialize`, the selected transactions are checkpointed to the session's
+    checkpoint folder first, so writing both outputs does not select them twice.
+    """
     ranged = account_candidates(logs, blocks, settings.token, settings.account)
     selected = ingest.take_recent_ranges(ranged, settings.min_transactions)
     last = ingest.dedupe_last(selected)
+    if materialize:
+        # One row per selected transaction: small, and read by both outputs below.
+        last = last.checkpoint(eager=True)
     unmatched = ingest.unmatched_transfers(last, txns, blocks)
     enriched = ingest.enrich_transfers(last, txns, blocks)
     incoming = ingest.normalize_transfers(drop_unpriced(enriched))
@@ -81,8 +88,9 @@ def run_fill(
     out_root: str | None = None,
 ) -> tuple[str, str]:
     """Write the merged table and the unmatched report to new locations; return both paths."""
+    work_dir(spark)
     existing = read_transfers(spark, stored_path, missing_ok=True)
-    result = fill(logs, txns, blocks, existing, settings)
+    result = fill(logs, txns, blocks, existing, settings, materialize=True)
     table = write_version(result.merged, new_location(spark, "transfers", out_root))
     unmatched = write_version(result.unmatched, new_location(spark, "unmatched", out_root))
     return table, unmatched

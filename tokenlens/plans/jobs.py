@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenlens.operators import activity, ingest, logs as logops, ordering, quality, report, requests, stats
 from tokenlens.plans import export
 from tokenlens.plans.fill import FillSettings, fill
-from tokenlens.sources.sinks import new_location, write_json, write_version
+from tokenlens.sources.sinks import new_location, work_dir, write_json, write_version
 from tokenlens.sources.tables import ChainTables, read_table, read_transfers
 from tokenlens.schemas import TRANSFERS
 from tokenlens.streaming import jobs as streams
@@ -154,7 +154,8 @@ def upsert_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fill for the default request; writes the merged table and the unmatched report."""
     t = ChainTables(spark, tables_dir)
-    result = fill(t.logs, t.txns, t.blocks, t.stored, default_settings(t))
+    work_dir(spark)
+    result = fill(t.logs, t.txns, t.blocks, t.stored, default_settings(t), materialize=True)
     write_version(result.unmatched, new_location(spark, "unmatched"))
     return read_table(spark, write_version(result.merged, new_location(spark, "transfers")), TRANSFERS)
 
