@@ -96,6 +96,24 @@ def test_round_by_round_matches_range_selection(spark, n, rounds):
     assert {r.rounds_run for r in got} == {rounds}
 
 
+@pytest.mark.parametrize("n, growth", [(1, 4), (7, 2), (100, 4)])
+def test_round_by_round_with_head_far_above_the_logs(spark, n, growth):
+    """Logs in blocks 3000-3400, head at 5000: long empty stretches above and below."""
+    logs = [log_row(f"h{i}", 3000 + 37 * i, 0, T, A if i % 2 else B, A if i % 3 else C, i) for i in range(11)]
+    logs.append(log_row("h3", 3111, 1, T, A, B, 1))
+    logs = logs_df(spark, logs)
+    blocks = blocks_df(spark, [(b, 1740787200 + 12 * b) for b in (0, 3000, 3400, 5000)])
+    settings = FillSettings.checked(A, T, n)
+    got = threshold_by_ranges(logs, blocks, settings, growth=growth).collect()
+    ranged = ingest.assign_block_ranges(logops.decoded_for(logs, token=T, account=A), blocks)
+    chosen = ingest.take_recent_ranges(ranged, n)
+    expect = {r.tx_hash: r.range_idx for r in chosen.groupBy("tx_hash").agg(F.min("range_idx").alias("range_idx")).collect()}
+    assert {r.tx_hash: r.range_idx for r in got} == expect
+    firsts = sorted(expect.values())
+    rounds = firsts[n - 1] + 1 if len(firsts) >= n else 5000 // 21 + 1
+    assert {r.rounds_run for r in got} == {rounds}
+
+
 def test_upsert_replaces_whole_rows(spark):
     existing = transfers_df(spark, [("x", "2025-05-01 00:00:00", 10), ("y", "2025-05-02 00:00:00", 20)])
     incoming = transfers_df(spark, [("y", "2025-05-03 00:00:00", 25), ("z", "2025-05-03 00:00:00", 30)])
