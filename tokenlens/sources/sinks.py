@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for this library's outputs, under the session's checkpoint dir.
 
-    On a cluster `spark.checkpoint.dir` names shared storage. Only when it is unset
-    (a local session) is a fresh local folder taken and set as the checkpoint dir.
+    On a cluster `spark.checkpoint.dir` names shared storage and must be set. Only a
+    local-mode session with no checkpoint dir gets a fresh local folder, set as its
+    checkpoint dir; anywhere else a missing setting is an error, since executors on
+    other machines could not read a folder on this one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="tokenlens-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
