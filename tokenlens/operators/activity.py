@@ -27,6 +27,7 @@ from tokenlens.operators.ordering import (
 )
 from tokenlens.operators.logs import DECODED_PARTIES_SQL
 from tokenlens.operators.stats import exact_median
+from tokenlens.sources.sinks import work_dir
 
 
 def with_block_day(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -190,11 +191,14 @@ def median_gas_by_token(decoded: DataFrame, txns: DataFrame) -> DataFrame:
     pairs = decoded.select("token", "tx_hash").distinct().join(
         txns.where(F.col("gas_price").isNotNull()).select("tx_hash", "gas_price"), "tx_hash"
     )
-    return exact_median(pairs, "gas_price", keys=["token"], name="median_gas")
+    return exact_median(pairs, "gas_price", keys=["token"], name="median_gas", materialize=True)
 
 
 def daily_median_gas(txns: DataFrame, blocks: DataFrame) -> DataFrame:
-    priced = with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks)
+    # The joined (day, price) rows feed every pass of the median and the bounds: compute them once.
+    priced = with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks).select("day", "gas_price")
+    work_dir(priced.sparkSession)
+    priced = priced.checkpoint(eager=True)
     med = exact_median(priced, "gas_price", keys=["day"], name="median_gas")
     bounds = priced.groupBy("day").agg(F.min("gas_price").alias("min_gas"), F.max("gas_price").alias("max_gas"))
     return med.join(bounds, "day").select("day", "n", "median_gas", "min_gas", "max_gas")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenlens.functions.exact import utc_date
 from tokenlens.operators.ordering import running_totals
+from tokenlens.sources.sinks import work_dir
 
 
 def priced_transfers(transfers: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def exact_median(
     result_type: str = "decimal(38,1)",
     accuracy: int = 10000,
     name: str = "median",
+    materialize: bool = False,
 ) -> DataFrame:
     """Exact median of `value` per `keys` group (nulls ignored, ties as separate ranks).
 
@@ -67,9 +69,15 @@ def exact_median(
     range). Only the distinct values inside the bracket are ranked, each with its count,
     so a heavily repeated value is one row and no group is sorted whole.
     Returns keys, `n` and `name`; with no keys, one row (median null when n = 0).
+
+    The values are read in several passes. With `materialize`, the narrow (keys, value)
+    rows are checkpointed first, so an input built by joins is computed once, not per pass.
     """
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    if materialize:
+        work_dir(df.sparkSession)
+        vals = vals.checkpoint(eager=True)
     delta = 4.0 / accuracy
     summary = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
