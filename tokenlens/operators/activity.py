@@ -27,7 +27,7 @@ from tokenlens.operators.ordering import (
 )
 from tokenlens.operators.logs import DECODED_PARTIES_SQL
 from tokenlens.operators.stats import exact_median
-from tokenlens.sources.sinks import work_dir
+from tokenlens.sources.sinks import checkpointed
 
 
 def with_block_day(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -196,9 +196,7 @@ def median_gas_by_token(decoded: DataFrame, txns: DataFrame) -> DataFrame:
 
 def daily_median_gas(txns: DataFrame, blocks: DataFrame) -> DataFrame:
     # The joined (day, price) rows feed every pass of the median and the bounds: compute them once.
-    priced = with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks).select("day", "gas_price")
-    work_dir(priced.sparkSession)
-    priced = priced.checkpoint(eager=True)
+    priced = checkpointed(with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks).select("day", "gas_price"))
     med = exact_median(priced, "gas_price", keys=["day"], name="median_gas")
     bounds = priced.groupBy("day").agg(F.min("gas_price").alias("min_gas"), F.max("gas_price").alias("max_gas"))
     return med.join(bounds, "day").select("day", "n", "median_gas", "min_gas", "max_gas")
@@ -248,19 +246,26 @@ def gas_stats_per_account(decoded: DataFrame, txns: DataFrame, blocks: DataFrame
         .where(F.col("gas_price").isNotNull() & (F.col("gas_price") != 0))
         .select(*keys, "tx_hash", "ts", "gas_price")
     )
+    # The ordered scan reads its input in several passes; compute the joined rows once.
+    priced = checkpointed(priced)
     stats = moving_avg_rows(priced, "gas_price", newest_first_order(), newest_first_levels(), keys=keys)
     return stats.select(*keys, "tx_hash", "ts", "pos", "gas_price", "moving_avg", "running_sum")
 
 
 def moving_avg_time_per_token(decoded: DataFrame, txns: DataFrame, blocks: DataFrame, width: int = 604800) -> DataFrame:
-    """Per token, each priced transaction's mean gas price over the trailing window."""
+    """Per token, each priced transaction's mean gas price over the trailing window.
+
+    A transaction's time is that of the newest known block among its logs of the token.
+    """
     pairs = (
         decoded.join(blocks.select("block_number", "block_time"), "block_number")
         .groupBy("token", "tx_hash")
-        .agg(F.max("block_time").alias("block_time"))
+        .agg(F.max_by("block_time", "block_number").alias("block_time"))
         .join(txns.where(F.col("gas_price").isNotNull()).select("tx_hash", "gas_price"), "tx_hash")
         .select("token", "tx_hash", F.timestamp_seconds("block_time").alias("ts"), "gas_price", "block_time")
     )
+    # The time-window scan reads its input in several passes; compute the joined rows once.
+    pairs = checkpointed(pairs)
     out = moving_avg_time(pairs, "gas_price", F.col("block_time"), width, keys=["token"])
     return out.select("token", "tx_hash", "ts", "gas_price", "window_rows", "avg_gas")
 
@@ -329,3 +334,47 @@ SELECT token, n,
             * CASE WHEN n % 2 = 0 THEN 0.5 ELSE 1.0 END AS DECIMAL(38,1)) AS median_gas
 FROM r GROUP BY token, n
 """
+
+GAS_STATS_PER_ACCOUNT_SQL = DECODED_PARTIES_SQL + """
+, sides AS (
+  SELECT token, from_address AS account, tx_hash, block_number, log_index FROM decoded
+  UNION ALL
+  SELECT token, to_address AS account, tx_hash, block_number, log_index FROM decoded
+), last AS (
+  SELECT * FROM sides
+  QUALIFY row_number() OVER (PARTITION BY token, account, tx_hash ORDER BY block_number DESC, log_index DESC) = 1
+), p AS (
+  SELECT l.token, l.account, l.tx_hash, to_timestamp(b.block_time) AS ts, CAST(t.gas_price AS HUGEINT) AS g
+  FROM last l JOIN chain_txns t ON t.tx_hash = l.tx_hash JOIN chain_blocks b ON b.block_number = l.block_number
+  WHERE t.gas_price IS NOT NULL AND t.gas_price <> 0
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY token, account ORDER BY ts DESC, tx_hash) AS pos FROM p
+), x AS (
+  SELECT *, sum(g) OVER (PARTITION BY token, account ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS s7,
+         count(*) OVER (PARTITION BY token, account ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+         sum(g) OVER (PARTITION BY token, account ORDER BY pos ROWS UNBOUNDED PRECEDING) AS rs
+  FROM w
+)
+SELECT token, account, tx_hash, ts, pos, CAST(g AS DECIMAL(38,0)) AS gas_price,
+       CAST((2 * s7 + n7) // (2 * n7) AS DECIMAL(38,0)) AS moving_avg, CAST(rs AS DECIMAL(38,0)) AS running_sum
+FROM x
+"""
+
+MOVING_AVG_TIME_PER_TOKEN_SQL = DECODED_PARTIES_SQL + """
+, pairs AS (
+  SELECT d.token, d.tx_hash, arg_max(b.block_time, d.block_number) AS bt
+  FROM decoded d JOIN chain_blocks b ON b.block_number = d.block_number
+  GROUP BY d.token, d.tx_hash
+), p AS (
+  SELECT pr.token, pr.tx_hash, pr.bt, to_timestamp(pr.bt) AS ts, CAST(t.gas_price AS DECIMAL(38,0)) AS gas_price,
+         CAST(t.gas_price AS HUGEINT) AS g
+  FROM pairs pr JOIN chain_txns t ON t.tx_hash = pr.tx_hash WHERE t.gas_price IS NOT NULL
+), w AS (
+  SELECT *, sum(g) OVER (PARTITION BY token ORDER BY bt RANGE BETWEEN 604800 PRECEDING AND CURRENT ROW) AS s,
+         count(*) OVER (PARTITION BY token ORDER BY bt RANGE BETWEEN 604800 PRECEDING AND CURRENT ROW) AS n
+  FROM p
+), c AS (SELECT *, (200 * s + n) // (2 * n) AS cents FROM w)
+SELECT token, tx_hash, ts, gas_price, n AS window_rows,
+       CAST(CAST(cents // 100 AS VARCHAR) || '.' || lpad(CAST(cents % 100 AS VARCHAR), 2, '0') AS DECIMAL(38,2)) AS avg_gas
+FROM c
+"""

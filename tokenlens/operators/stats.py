@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenlens.functions.exact import utc_date
 from tokenlens.operators.ordering import running_totals
-from tokenlens.sources.sinks import work_dir
+from tokenlens.sources.sinks import checkpointed
 
 
 def priced_transfers(transfers: DataFrame) -> DataFrame:
@@ -76,8 +76,7 @@ def exact_median(
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     if materialize:
-        work_dir(df.sparkSession)
-        vals = vals.checkpoint(eager=True)
+        vals = checkpointed(vals)
     delta = 4.0 / accuracy
     summary = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

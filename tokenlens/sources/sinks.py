@@ -34,6 +34,17 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared checkpoint folder, its lineage cut.
+
+    Used before operators that read their input in several passes, so an input built
+    by joins and dedupes is computed once, and a lost executor costs a re-read, not a
+    re-run of the whole input plan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_location(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A directory path no earlier run used."""
     return f"{root or work_dir(spark)}/{name}/{uuid.uuid4().hex}"
