@@ -9,6 +9,7 @@ from tokenlens.functions.evm import is_address, normalize_address
 from tokenlens.operators import ingest
 from tokenlens.operators.logs import LOG_KEY, decode_transfers, usable_logs
 from tokenlens.operators.stats import drop_unpriced
+from tokenlens.sources.sinks import checkpointed
 
 REQUEST_KEY = ["request_id"]
 
@@ -80,7 +81,8 @@ def request_coverage(logs: DataFrame, blocks: DataFrame, requests: DataFrame) ->
 def requests_incoming(logs: DataFrame, txns: DataFrame, blocks: DataFrame, requests: DataFrame) -> DataFrame:
     """Every usable request's incoming rows, each tagged with its request_id."""
     usable = usable_requests(requests)
-    ranged = request_candidates(logs, blocks, usable)
+    # The threshold and the selection both read the candidates: decode the logs once.
+    ranged = checkpointed(request_candidates(logs, blocks, usable))
     cut = ingest.range_cutoffs(ranged, usable, REQUEST_KEY).select("request_id", "cutoff")
     selected = ranged.join(cut, "request_id").where(F.col("range_idx") <= F.col("cutoff"))
     last = ingest.dedupe_last(selected, key=("request_id", "tx_hash"))
