@@ -134,3 +134,16 @@ def test_rank_with_total(spark):
     got = {r.employee_id: r for r in stats.with_total_count(df).collect()}
     assert {r.total for r in got.values()} == {5} and {r.valued for r in got.values()} == {4}
     assert [got[i].rank_asc for i in range(5)] == [3, None, 1, 4, 2]
+
+
+@pytest.mark.parametrize("accuracy", [10, 10000])
+def test_ungrouped_median_of_wide_distinct_values_matches_python(spark, accuracy):
+    import random
+    import statistics
+
+    rng = random.Random(11)
+    values = [rng.randrange(0, 10**30) for _ in range(4001)] + [5] * 300
+    df = spark.createDataFrame([(Decimal(v),) for v in values], "v decimal(38,0)")
+    out = stats.exact_median(df, "v", accuracy=accuracy).first()
+    assert out.n == len(values)
+    assert out.median == Decimal(statistics.median(sorted(values)))

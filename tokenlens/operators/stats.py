@@ -53,6 +53,10 @@ def _middle_ranks(n: Column) -> tuple[Column, Column]:
     return F.floor((n + 1) / 2), F.floor((n + 2) / 2)
 
 
+# Slices of a median bracket ranked in parallel by the prefix scan.
+_RANK_SLICES = 4096
+
+
 def exact_median(
     df: DataFrame,
     value: str,
@@ -106,19 +110,29 @@ def exact_median(
     verdict = verdict.withColumn(
         "_ok", (F.coalesce(F.col("_below"), F.lit(0)) < F.col("_k1")) & (F.coalesce(F.col("_upto"), F.lit(0)) >= F.col("_k2"))
     )
-    good = verdict.where("_ok").select(*keys, "n", "_k1", "_k2", F.coalesce("_below", F.lit(0)).alias("_below"))
+    good = verdict.where("_ok").select(
+        *keys, "n", "_k1", "_k2", F.coalesce("_below", F.lit(0)).alias("_below"),
+        F.col("_lo").alias("_blo"), F.col("_hi").alias("_bhi"),
+    )
     bad = verdict.where(~F.col("_ok")).select(*keys, "n", "_k1", "_k2", "_min", "_max")
     first_in = first.where(F.col("_cls") == 0).select(*keys, "_cv", "_cnt")
     cand_good = (first_in.join(good, keys) if keys else first_in.crossJoin(good)).select(
-        *keys, "_cv", "_cnt", "n", "_k1", "_k2", "_below"
+        *keys, "_cv", "_cnt", "n", "_k1", "_k2", "_below", "_blo", "_bhi"
     )
     retry = bracketed(bad, "_min", "_max").where(F.col("_cls") == 0).select(*keys, "_cv", "_cnt")
     cand_bad = (retry.join(bad, keys) if keys else retry.crossJoin(bad)).select(
-        *keys, "_cv", "_cnt", "n", "_k1", "_k2", F.lit(0).cast("bigint").alias("_below")
+        *keys, "_cv", "_cnt", "n", "_k1", "_k2", F.lit(0).cast("bigint").alias("_below"),
+        F.col("_min").alias("_blo"), F.col("_max").alias("_bhi"),
     )
     cand = cand_good.unionByName(cand_bad)
-    w = Window.partitionBy(*keys).orderBy("_cv").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cand.withColumn("_last", F.sum("_cnt").over(w) + F.col("_below")).withColumn(
+    # Rank the bracket's distinct values by a blockwise prefix scan, not one window per
+    # group: equal-width slices of the bracket are the blocks, so even with no keys the
+    # values are spread over many tasks.
+    width = (F.col("_bhi") - F.col("_blo")).cast("double")
+    offset = (F.col("_cv") - F.col("_blo")).cast("double")
+    slice_ = F.when(width > 0, F.floor(offset / width * _RANK_SLICES)).otherwise(F.lit(0)).cast("bigint")
+    ranked = running_totals(cand, [F.col("_cv")], [slice_], {"_run": F.col("_cnt")}, keys)
+    ranked = ranked.withColumn("_last", F.col("_run") + F.col("_below")).withColumn(
         "_first", F.col("_last") - F.col("_cnt") + 1
     )
     hit1 = (F.col("_first") <= F.col("_k1")) & (F.col("_k1") <= F.col("_last"))
