@@ -12,7 +12,7 @@ How it runs on Spark:
    whatever the corpus size, and ranks the shingles.
 2. One pass gives each document's set signature, size and shortest prefix. Documents with
    equal sets become one node, so a group of copies of any size costs one row later on.
-3. Nodes that share a prefix token are tied to the least such node. The connected components
+3. Nodes of similar size that share a prefix token are tied to the least such node. The connected components
    of these ties split the nodes into groups which no link can leave.
 4. The prefix join proper runs inside these groups on the whole sets. A large group is dealt
    out as pairs of blocks. Each task returns a spanning forest of the links it verified, so
@@ -22,6 +22,7 @@ How it runs on Spark:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +35,11 @@ from tokenlens.llm.components import connected_components
 from tokenlens.sources.sinks import checkpointed
 
 #: Word frequencies are counted in 2**SLOT_BITS slots.
-SLOT_BITS = 18
-#: Rarity levels per word, in bits of information.
-RAREST = 20
+SLOT_BITS = 21
+#: Most bits of information that a word counts with.
+RAREST = 40
+#: Bits of a shingle's code that hold its rank.
+RANK_BITS = 8
 #: Nodes per block of a large group.
 BLOCK_NODES = 2048
 #: Longest extension of a prefix, and the cost of verifying a pair in look-ups.
@@ -72,8 +75,9 @@ def shingle_sets(texts: pa.Array, rarity: np.ndarray, size: int) -> tuple[np.nda
     rank = np.zeros(len(grams), np.uint64)
     for k in range(size):
         rank += level[k : k + len(grams)]
-    # Six bits of rank (the mean rarity of the words, 0 for the rarest), then the hash.
-    code = ((np.uint64(63) - rank * np.uint64(63) // np.uint64(size * RAREST)) << np.uint64(58)) | (grams >> np.uint64(6))
+    # The rank comes first (0 for the rarest words), then the hash.
+    top = (1 << RANK_BITS) - 1
+    code = ((np.uint64(top) - rank * np.uint64(top) // np.uint64(size * RAREST)) << np.uint64(64 - RANK_BITS)) | (grams >> np.uint64(RANK_BITS))
     per_text = np.diff(found.offsets)
     counts = np.where(per_text >= size, per_text - size + 1, np.minimum(per_text, 1))
     offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -83,7 +87,7 @@ def shingle_sets(texts: pa.Array, rarity: np.ndarray, size: int) -> tuple[np.nda
     for n in range(1, size):
         at = np.flatnonzero(per_text == n)
         if len(at):
-            codes[offsets[at]] = w.mix(w.ngrams(found.code, n)[found.offsets[at]] + np.uint64(n)) >> np.uint64(6)
+            codes[offsets[at]] = w.mix(w.ngrams(found.code, n)[found.offsets[at]] + np.uint64(n)) >> np.uint64(RANK_BITS)
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         codes[a:b].sort()
     first = np.ones(len(codes), bool)
@@ -205,6 +209,22 @@ def join_sets(codes: np.ndarray, offsets: np.ndarray, percent: int, side: np.nda
     return forest
 
 
+def candidate_ties(nodes: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) between nodes (node, size, prefix) such that all links lie within their components.
+
+    Linked sets share a prefix token and have similar sizes. Sizes fall into classes so wide
+    that two similar ones are in the same class or in neighbouring ones; a node joins its own
+    class and the next, and is tied to the least node with the same token and class.
+    """
+    tokens = nodes.select("node", "size", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    size_class = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
+    classes = F.explode(F.array(size_class, size_class + 1)).alias("class")
+    listed = tokens.join(shared.select("token"), "token").select("node", "token", classes)
+    first = listed.groupBy("token", "class").agg(F.min("node").alias("b"))
+    return listed.join(first, ["token", "class"]).where("node <> b").select(F.col("node").alias("a"), "b")
+
+
 def links_within_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame, rarity: np.ndarray, size: int, percent: int) -> DataFrame:
     """Verified links (a, b) between the nodes of each group; `nodes` names a document per node."""
     members = groups.groupBy("component").agg(F.count("*").alias("n"))
@@ -258,11 +278,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     rarity = word_rarity(docs)
     table = checkpointed(set_table(docs, rarity, size, percent))
-    nodes = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("prefix").alias("prefix"))
-    tokens = nodes.select("node", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    ties = tokens.join(shared, "token").where("node <> b").select(F.col("node").alias("a"), "b")
-    groups = connected_components(ties)
+    nodes = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("prefix").alias("prefix"), F.max("n_shingles").alias("size"))
+    groups = connected_components(candidate_ties(nodes, percent))
     links = links_within_groups(docs, nodes.select("node", "doc_id"), groups, rarity, size, percent)
     linked = checkpointed(connected_components(links))
 
