@@ -96,6 +96,22 @@ def metadata_view(source: pa.Array, lang: pa.Array, texts: pa.Array) -> View:
     return View(np.tile(np.arange(n), 5), OTHERS + np.concatenate(columns), np.ones(5 * n), n)
 
 
+def views_of(table: pa.Table) -> tuple[View, View]:
+    """Both views of a table, made piece by piece; wordings of too few texts are left out."""
+    made, rows = ([], []), 0
+    for piece in w.pieces(table.to_batches()):
+        text, source, lang = (piece.column(c) for c in ("text", "source", "lang"))
+        for held, view in zip(made, (text_view(text), metadata_view(source, lang, text))):
+            held.append(((view.row + rows).astype(np.int32), view.feature.astype(np.int32), view.value.astype(np.float32)))
+        rows += piece.num_rows
+    out = []
+    for held in made:
+        row, feature, value = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int32),) * 3
+        kept = (np.bincount(feature)[feature] >= LEAST_TEXTS) | (feature >= OTHERS) if len(feature) else np.zeros(0, bool)
+        out.append(View(row[kept], feature[kept], value[kept], rows))
+    return out[0], out[1]
+
+
 def _codes(column: pa.Array) -> np.ndarray:
     """A code for each value as a whole."""
     encoded = column.dictionary_encode("encode")
@@ -186,8 +202,7 @@ class CoTrained:
 def train(labelled: pa.Table, pool: pa.Table, rounds: int, share: float) -> CoTrained:
     """`labelled` and `pool` have text, source and lang; `labelled` also good (0 or 1)."""
     table = pa.concat_tables([labelled.select(pool.column_names), pool]).combine_chunks()
-    text, source, lang = (table.column(c).combine_chunks() for c in ("text", "source", "lang"))
-    views = text_view(text), metadata_view(source, lang, text)
+    views = views_of(table)
     n, good = len(labelled), labelled.column("good").to_numpy().astype(float)
     tested = np.arange(n) % 4 == 0
     lessons = [(np.flatnonzero(~tested), good[~tested])] * 2
@@ -232,7 +247,7 @@ def sampled(docs: DataFrame, most: int) -> DataFrame:
     return docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most)
 
 
-def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 20_000, pool: int = 10_000, rounds: int = 3) -> CoTrained:
+def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 6_000, pool: int = 2_000, rounds: int = 3) -> CoTrained:
     """Fit on `sample` labelled documents at most and a pool of `pool` unlabelled ones.
 
     `labels` has doc_id and the columns that `good` is made of. A null verdict is no label;
