@@ -247,7 +247,7 @@ def sampled(docs: DataFrame, most: int) -> DataFrame:
     return docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most)
 
 
-def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 6_000, pool: int = 2_000, rounds: int = 3) -> CoTrained:
+def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 4_000, pool: int = 1_500, rounds: int = 3) -> CoTrained:
     """Fit on `sample` labelled documents at most and a pool of `pool` unlabelled ones.
 
     `labels` has doc_id and the columns that `good` is made of. A null verdict is no label;

@@ -35,7 +35,7 @@ from tokenlens.llm.components import connected_components
 from tokenlens.sources.sinks import checkpointed
 
 #: Word frequencies are counted in 2**SLOT_BITS slots.
-SLOT_BITS = 21
+SLOT_BITS = 20
 #: Most bits of information that a word counts with.
 RAREST = 40
 #: Bits of a shingle's code that hold its rank.
