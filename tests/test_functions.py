@@ -65,7 +65,7 @@ def test_wide_sums_and_differences_are_exact(spark):
 
 def test_amount_text_parsing_rejects_junk(spark):
     # Made-up amount texts, some deliberately malformed.
-    texts = ["007", "0", "", "12a", "-5", " 5", "1.5", str(2**256 - 1), str(2**256), "9" * 39]
+    texts = ["007", "0", "", "12a", "-5", "12\n", "1.5", str(2**256 - 1), str(2**256), "9" * 39]
     df = spark.createDataFrame([(f"h{i}", t) for i, t in enumerate(texts)], "tx_hash string, amount string")
     got = {r.tx_hash: r for r in parse_amount_text(df).collect()}
     assert (got["h0"].canonical, got["h0"].digits, got["h0"].amount_value) == ("7", 1, Decimal(7))

@@ -3,8 +3,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import transfers_df
-from tokenlens.operators import ordering, report, stats
+from helpers import blocks_df, transfers_df
+from tokenlens.operators import activity, ordering, report, stats
+from tokenlens.plans import export
 
 # Nine transfers: a and b tie, c and d straddle midnight, f is exactly seven days
 # before a and g one second earlier.
@@ -69,20 +70,26 @@ def test_time_window_rounds_once(spark):
     assert {str(r.avg_gas) for r in out.collect()} == {"1.00"}
 
 
-def test_report_document_shape(spark):
-    built = report.build_report(transfers_df(spark, NINE))
-    doc = built.first()
-    assert [e.txHash for e in doc.events] == list("abcdefghi")
-    assert doc.events[0].timeStamp == "2025-05-31T02:40:47.000Z"
-    assert [int(x) for x in doc.cumulativeSum] == RUNNING
-    assert [int(x) for x in doc.slidingAvg] == AVERAGE
-    as_json = built.select(F.to_json("sumByDate")).first()[0]
-    assert as_json.startswith('{"2025-05-31":"61","2025-05-30":"40"')
+def test_report_lines_hold_events_and_days(spark, tmp_path):
+    transfers_df(spark, NINE).write.parquet(f"{tmp_path}/table")
+    events, days = export.export_jsonl(spark, f"{tmp_path}/table", f"{tmp_path}/report")
+    rows = spark.read.json(events).orderBy("pos").collect()
+    assert [r.txHash for r in rows] == list("abcdefghi") and rows[0].timeStamp == "2025-05-31T02:40:47.000Z"
+    priced = [r for r in rows if r.stat_pos]
+    assert [r.cumulativeSum for r in priced] == RUNNING and [r.slidingAvg for r in priced] == AVERAGE
+    assert {"2025-05-31": "61", "2025-05-30": "40"}.items() <= {r.date: r["sum"] for r in spark.read.json(days).collect()}.items()
 
 
-def test_empty_report(spark):
-    doc = report.build_report(transfers_df(spark, [])).first()
-    assert doc.events == [] and doc.slidingAvg == [] and doc.cumulativeSum == [] and doc.sumByDate == {}
+def test_first_and_last_seen(spark):
+    decoded = spark.createDataFrame(
+        [("t", "a", "b", 5), ("t", "b", "b", 7), ("t", "c", "a", 9), ("u", "a", "c", 6)],
+        "token string, from_address string, to_address string, block_number long",
+    )
+    got = activity.account_first_last_seen(decoded, blocks_df(spark, [(5, 50), (6, 60), (9, 90)]))
+    rows = got.selectExpr("token", "account", "first_block", "last_block", "unix_seconds(first_seen)", "unix_seconds(last_seen)").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("t", "a", 5, 9, 50, 90), ("t", "b", 5, 7, 50, None), ("t", "c", 9, 9, 90, 90), ("u", "a", 6, 6, 60, 60), ("u", "c", 6, 6, 60, 60),
+    ]
 
 
 def _salaries(spark, values):

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 
 # One 32-byte word written as 0x and 64 hex digits of either case.
-WORD_PATTERN = "^0x[0-9a-fA-F]{64}$"
+WORD_PATTERN = r"^0x[0-9a-fA-F]{64}(?![\s\S])"
 
 # An address written as 0x and 40 hex digits of either case.
-ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}(?![\s\S])"
 
 ZERO_ADDRESS = "0x" + "0" * 40
 
@@ -30,7 +30,8 @@ def _flag(c: Column) -> Column:
 
 
 def topic_count(topics: str | Column = "topics") -> Column:
-    return F.coalesce(F.size(F.col(topics) if isinstance(topics, str) else topics), F.lit(0))
+    found = F.col(topics) if isinstance(topics, str) else topics
+    return F.when(found.isNull(), 0).otherwise(F.size(found))
 
 
 def is_transfer_topic(topics: str = "topics") -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS_PATTERN = "^[0-9]+$"
+# `$` would also match before a final line break.
+DIGITS_PATTERN = r"^[0-9]+(?![\s\S])"
 
 
 def _col(c: str | Column) -> Column:
@@ -59,17 +60,7 @@ def utc_iso_text(ts: str | Column) -> Column:
     return F.concat(F.regexp_replace(ntz.cast("string"), " ", "T"), F.lit(".000Z"))
 
 
-def utc_day_text(day: str | Column) -> Column:
-    return _col(day).cast("string")
-
-
 def digits_or_null(text: str | Column) -> Column:
     """Canonical decimal digits (no leading zeros, '0' for zero), null for anything else."""
     t = _col(text)
     return F.when(t.rlike(DIGITS_PATTERN), F.regexp_replace(t, "^0+(?=.)", ""))
-
-
-def text_to_decimal(text: str | Column) -> Column:
-    """Decimal digits as decimal(38,0) when they fit; junk and wider values become null."""
-    canon = digits_or_null(text)
-    return F.when(F.length(canon) <= 38, canon.cast("decimal(38,0)"))

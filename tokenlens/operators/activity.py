@@ -36,6 +36,20 @@ def with_block_day(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
     return decoded.join(times, "block_number").withColumn("day", utc_date_of_epoch("block_time"))
 
 
+def account_first_last_seen(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per token and account, the first and last block of its transfers and their times.
+
+    A time is null when the block table lacks exactly that block.
+    """
+    seen = account_sides(decoded).groupBy("token", "account").agg(
+        F.min("block_number").alias("first_block"), F.max("block_number").alias("last_block")
+    )
+    for end in ("first", "last"):
+        time = blocks.select(F.col("block_number").alias(f"{end}_block"), F.timestamp_seconds("block_time").alias(f"{end}_seen"))
+        seen = seen.join(time, f"{end}_block", "left")
+    return seen.select("token", "account", "first_block", "last_block", "first_seen", "last_seen")
+
+
 def account_sides(decoded: DataFrame) -> DataFrame:
     """Each transfer once per side: (account, sent, received); a self-transfer gives two rows."""
     base = [c for c in decoded.columns if c not in ("from_address", "to_address")]

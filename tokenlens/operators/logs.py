@@ -94,11 +94,6 @@ def decode_transfers(logs: DataFrame, with_ingested: bool = False) -> DataFrame:
     return latest_version(usable_logs(logs)).select(*decode_columns(with_ingested))
 
 
-def decode_without_dedupe(logs: DataFrame) -> DataFrame:
-    """Decode each usable row as it stands (used for streams, where copies arrive apart)."""
-    return usable_logs(logs).select(*decode_columns(with_ingested=True))
-
-
 def union_batches(*frames: DataFrame) -> DataFrame:
     """Concatenate log extracts by column name, keeping every duplicate."""
     out = frames[0]

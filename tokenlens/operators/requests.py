@@ -74,7 +74,7 @@ def request_coverage(logs: DataFrame, blocks: DataFrame, requests: DataFrame) ->
         F.coalesce("reached", F.lit(False)).alias("reached"),
         F.coalesce(F.col("cutoff") + 1, F.lit(0)).cast("bigint").alias("ranges_taken"),
         F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected"),
-        oldest.cast("bigint").alias("oldest_block"),
+        F.when(F.col("cutoff").isNotNull(), oldest).cast("bigint").alias("oldest_block"),
     )
 
 

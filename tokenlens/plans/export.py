@@ -1,47 +1,20 @@
 """The export job: the transfers table as a JSON gas report.
 
-The single document is the report's public form; the JSON Lines form writes the same
-values with their positions and dates, one line per event or day, without any step
-that gathers the table into one task.
+The report is written as JSON Lines, one line per event with its statistics and one per
+day, without any step that gathers the table into one task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlens.operators.report import build_report, event_report_rows
-from tokenlens.operators.stats import report_counts, sum_by_date
-from tokenlens.schemas import REPORT
+from tokenlens.operators.report import event_report_rows
+from tokenlens.operators.stats import sum_by_date
 from tokenlens.sources.sinks import write_json
 from tokenlens.sources.tables import read_transfers
 
 
-@dataclass
-class ExportResult:
-    path: str
-    events: int
-    avg_points: int
-
-
-def export_document(spark: SparkSession, table_path: str, out_path: str) -> ExportResult:
-    """Write the one-document report of the table at `table_path`, replacing `out_path`.
-
-    Fails when the table is absent. Reports the event count and the number of
-    moving-average points.
-    """
-    transfers = read_transfers(spark, table_path, missing_ok=False)
-    write_json(build_report(transfers).coalesce(1), out_path)
-    counts = report_counts(transfers).first()
-    return ExportResult(out_path, counts["events"], counts["avg_points"])
-
-
-def read_document(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(REPORT).json(out_path)
-
-
 def export_jsonl(spark: SparkSession, table_path: str, out_path: str) -> tuple[str, str]:
     """Write events with statistics and the daily sums as JSON Lines under `out_path`.
 

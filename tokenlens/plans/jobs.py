@@ -151,23 +151,23 @@ def upsert_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The fill
 
 
-def ingest_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fill for the default request; writes the merged table and the unmatched report."""
+def _filled(spark: SparkSession, tables_dir: str, settings: FillSettings | None) -> str:
+    """Run the fill, write the merged table and the unmatched report, and return the table's path."""
     t = ChainTables(spark, tables_dir)
     work_dir(spark)
-    result = fill(t.logs, t.txns, t.blocks, t.stored, default_settings(t), materialize=True)
+    result = fill(t.logs, t.txns, t.blocks, t.stored, settings or default_settings(t), materialize=True)
     write_version(result.unmatched, new_location(spark, "unmatched"))
-    return read_table(spark, write_version(result.merged, new_location(spark, "transfers")), TRANSFERS)
+    return write_version(result.merged, new_location(spark, "transfers"))
 
 
-def fill_then_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill, then export the report of the table the fill wrote."""
-    t = ChainTables(spark, tables_dir)
-    result = fill(t.logs, t.txns, t.blocks, t.stored, default_settings(t))
-    table = write_version(result.merged, new_location(spark, "transfers"))
-    out = new_location(spark, "report")
-    export.export_document(spark, table, out)
-    return export.read_document(spark, out)
+def ingest_transfers(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
+    """The fill for the given account, token and threshold, or for the default request."""
+    return read_table(spark, _filled(spark, tables_dir, settings), TRANSFERS)
+
+
+def fill_then_export_jsonl(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
+    """Run the fill, then write the gas report of the table it wrote as JSON Lines."""
+    return _exported(spark, _filled(spark, tables_dir, settings))
 
 
 def ingest_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def priced_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sum_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.sum_by_date(ChainTables(spark, tables_dir).stored)
+    return stats.sum_by_date(ChainTables(spark, tables_dir).stored).orderBy(F.desc("day"))
 
 
 def report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,16 +246,13 @@ def global_row_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.numbered_transfers(ChainTables(spark, tables_dir).stored)
 
 
-def export_gas_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = ChainTables(spark, tables_dir)
-    out = new_location(spark, "report")
-    export.export_document(spark, t.path("stored_transfers"), out)
-    return export.read_document(spark, out)
+def export_report_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _exported(spark, ChainTables(spark, tables_dir).path("stored_transfers"))
 
 
-def export_report_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = ChainTables(spark, tables_dir)
-    events_path, _ = export.export_jsonl(spark, t.path("stored_transfers"), new_location(spark, "report"))
+def _exported(spark: SparkSession, table_path: str) -> DataFrame:
+    """Write the report of one transfers table and read its events back."""
+    events_path, _ = export.export_jsonl(spark, table_path, new_location(spark, "report"))
     return spark.read.schema(
         "pos bigint, txHash string, blockNumber string, `from` string, `to` string, amount string, "
         "gasPrice string, timeStamp string, stat_pos bigint, slidingAvg decimal(38,0), "
@@ -305,6 +302,11 @@ def daily_gas_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_gas_by_token(_decoded(t), t.txns, t.blocks)
 
 
+def account_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ChainTables(spark, tables_dir)
+    return activity.account_first_last_seen(_decoded(t), t.blocks)
+
+
 def account_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.account_activity_counts(_decoded(ChainTables(spark, tables_dir)))
 
@@ -409,10 +411,6 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_coverage(t.logs, t.blocks, t.fill_requests)
 
 
-def write_report_json(df: DataFrame, spark: SparkSession, name: str) -> str:
-    return write_json(df, new_location(spark, name))
-
-
 # Streams: each consumes its table as a stream into a fresh folder and returns the
 # final result once everything available has been applied.
 
@@ -469,13 +467,6 @@ def stream_quarantine_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_quarantine_logs(spark, t.path("tx_logs"), stream_root(spark, "quarantine"))
 
 
-def threshold_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tokenlens.plans.maintenance import threshold_by_ranges as by_rounds
-
-    t = ChainTables(spark, tables_dir)
-    return by_rounds(t.logs, t.blocks, default_settings(t))
-
-
 # Approximate statistics and models
 
 

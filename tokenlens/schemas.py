@@ -89,12 +89,3 @@ EVENT = T.StructType(
         for name in ("txHash", "blockNumber", "from", "to", "amount", "gasPrice", "timeStamp")
     ]
 )
-
-REPORT = T.StructType(
-    [
-        T.StructField("events", T.ArrayType(EVENT)),
-        T.StructField("slidingAvg", T.ArrayType(GAS)),
-        T.StructField("sumByDate", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("cumulativeSum", T.ArrayType(GAS)),
-    ]
-)

@@ -6,7 +6,6 @@ is it read back, so a failed run leaves every earlier version intact.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,7 +59,3 @@ def write_json(df: DataFrame, path: str) -> str:
     """Replace the JSON output at `path` (the path is this run's own)."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
-
-
-def local_report_path(path: str) -> str:
-    return os.path.abspath(path)
