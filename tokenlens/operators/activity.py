@@ -7,7 +7,7 @@ account holding a large share of the rows is combined before the shuffle. Exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenlens.functions import bignum
@@ -160,6 +160,46 @@ def account_daily_flows(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def holder_limbs(decoded: DataFrame) -> DataFrame:
+    """Per token and account, the exact sums received (_i0 ...) and sent (_o0 ...) as limbs."""
+    amount = F.col("amount")
+    return account_sides(decoded).groupBy("token", "account").agg(
+        *bignum.limb_sums(amount, "_i", F.col("received") == 1), *bignum.limb_sums(amount, "_o", F.col("sent") == 1)
+    )
+
+
+def _net_limbs() -> list[Column]:
+    limbs = zip(bignum.limb_columns("_i"), bignum.limb_columns("_o"))
+    return [(i - o).cast("decimal(38,0)") for i, o in limbs]
+
+
+def token_holder_balances(limbs: DataFrame) -> DataFrame:
+    """What each account received, sent and holds of each token, from `holder_limbs`.
+
+    A balance is negative where the logs don't reach back to the token's creation.
+    """
+    return limbs.select(
+        "token",
+        "account",
+        bignum.limbs_to_text(bignum.limb_columns("_i")).alias("received"),
+        bignum.limbs_to_text(bignum.limb_columns("_o")).alias("sent"),
+        bignum.limbs_to_text(_net_limbs()).alias("balance"),
+    )
+
+
+def holder_totals(limbs: DataFrame) -> DataFrame:
+    """Per token, what all accounts hold, what was minted less what was burned, and whether they agree."""
+    zero = F.col("account") == ZERO_ADDRESS
+    nothing = F.lit(0).cast("decimal(38,0)")
+    sums = []
+    for k, net in enumerate(_net_limbs()):
+        sums.append(F.sum(F.when(~zero, net).otherwise(nothing)).alias(f"_h{k}"))
+        sums.append(F.sum(F.when(zero, -net).otherwise(nothing)).cast("decimal(38,0)").alias(f"_m{k}"))
+    held, issued = (bignum.limbs_to_text(bignum.limb_columns(p)) for p in ("_h", "_m"))
+    totals = limbs.groupBy("token").agg(*sums).select("token", held.alias("held"), issued.alias("issued"))
+    return totals.withColumn("agrees", F.col("held") == F.col("issued"))
+
+
 def mint_burn_by_day(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
     minted = F.col("from_address") == ZERO_ADDRESS
     burned = F.col("to_address") == ZERO_ADDRESS
@@ -211,7 +251,7 @@ def median_gas_by_token(decoded: DataFrame, txns: DataFrame) -> DataFrame:
 def daily_median_gas(txns: DataFrame, blocks: DataFrame) -> DataFrame:
     # The joined (day, price) rows feed every pass of the median and the bounds: compute them once.
     priced = checkpointed(with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks).select("day", "gas_price"))
-    med = exact_median(priced, "gas_price", keys=["day"], name="median_gas")
+    med = exact_median(priced, "gas_price", keys=["day"], name="median_gas", few_groups=True)
     bounds = priced.groupBy("day").agg(F.min("gas_price").alias("min_gas"), F.max("gas_price").alias("max_gas"))
     return med.join(bounds, "day").select("day", "n", "median_gas", "min_gas", "max_gas")
 

@@ -27,7 +27,7 @@ def approx_median_gas(txns: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_daily_gas_quantiles(txns: DataFrame, blocks: DataFrame, accuracy: int = 10000) -> DataFrame:
     priced = with_block_day(txns.where(F.col("gas_price").isNotNull()), blocks)
-    out = approx_quantiles(priced, "gas_price", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], keys=["day"], accuracy=accuracy)
+    out = approx_quantiles(priced, "gas_price", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], keys=["day"], accuracy=accuracy, few_groups=True)
     return out.select("day", "n", "p50", "p90", "p99")
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenlens.functions import evm
+from tokenlens.sources.sinks import checkpointed
 
 LOG_KEY = ["tx_hash", "block_number", "log_index"]
 
+#: Blocks per slice when a scan is narrowed to the slices that hold a match: about nine days of
+#: 12-second blocks, so ten years of a chain have some 400.
+SLICE_BLOCKS = 65536
+
 DECODED_COLUMNS = ["tx_hash", "block_number", "log_index", "token", "from_address", "to_address", "amount"]
 
 
@@ -94,12 +99,25 @@ def decode_transfers(logs: DataFrame, with_ingested: bool = False) -> DataFrame:
     return latest_version(usable_logs(logs)).select(*decode_columns(with_ingested))
 
 
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """Concatenate log extracts by column name, keeping every duplicate."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def with_keys_of(logs: DataFrame, found: DataFrame) -> DataFrame:
+    """Every row of `logs`, usable or not, that shares its log key with a row of `found`.
+
+    The slices of blocks that hold a key become filters on the scan, so Parquet skips the rest.
+    """
+    keys = checkpointed(found.select(*LOG_KEY).where(F.col("block_number").isNotNull()).distinct())
+    slice_ = F.floor(F.col("block_number") / SLICE_BLOCKS).cast("int")
+    low, high, slices = keys.agg(F.min("block_number"), F.max("block_number"), F.collect_set(slice_)).first()
+    stretches: list[list[int]] = []
+    for k in sorted(slices):
+        if stretches and stretches[-1][1] == k - 1:
+            stretches[-1][1] = k
+        else:
+            stretches.append([k, k])
+    near = F.lit(False)
+    for first, last in stretches:
+        start, stop = max(low, first * SLICE_BLOCKS), min(high, (last + 1) * SLICE_BLOCKS - 1)
+        near = near | F.col("block_number").between(start, stop)
+    return logs.where(near).join(keys, LOG_KEY, "left_semi")
 
 
 def withdrawn_logs(logs: DataFrame) -> DataFrame:
@@ -129,10 +147,7 @@ def decoded_for(logs: DataFrame, token: str | None = None, account: str | None =
     if account is not None:
         a = account.strip().lower()
         cond = cond & ((F.col("from_address") == a) | (F.col("to_address") == a))
-    keys = decoded.where(cond).select(*LOG_KEY).distinct()
-    narrowed = logs.join(keys, LOG_KEY, "left_semi")
-    out = decode_transfers(narrowed)
-    return out.where(cond)
+    return decode_transfers(with_keys_of(logs, decoded.where(cond))).where(cond)
 
 
 # Reference SQL (DuckDB) for the decoded transfers without the amount: usable Transfer

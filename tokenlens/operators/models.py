@@ -73,7 +73,7 @@ def gas_price_anomaly(txns: DataFrame, blocks: DataFrame, threshold: float = 4.0
         F.col("_q")[1].alias("_med"),
         F.greatest((F.col("_q")[2] - F.col("_q")[0]) / 1.349, F.lit(1e-9)).alias("_scale"),
     )
-    scored = priced.join(model, "day").withColumn("score", (F.col("_lg") - F.col("_med")) / F.col("_scale"))
+    scored = priced.join(F.broadcast(model), "day").withColumn("score", (F.col("_lg") - F.col("_med")) / F.col("_scale"))
     return scored.select(
         "tx_hash",
         "day",

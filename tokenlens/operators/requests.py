@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenlens.functions.evm import is_address, normalize_address
 from tokenlens.operators import ingest
-from tokenlens.operators.logs import LOG_KEY, decode_transfers, usable_logs
+from tokenlens.operators.logs import decode_transfers, usable_logs, with_keys_of
 from tokenlens.operators.stats import drop_unpriced
 from tokenlens.sources.sinks import checkpointed
 
@@ -52,8 +52,7 @@ def request_candidates(logs: DataFrame, blocks: DataFrame, requests: DataFrame)
     """
     tokens = requests.select(F.col("token").alias("_t")).distinct()
     touched = usable_logs(logs).join(tokens, F.lower(F.col("address")) == F.col("_t"), "left_semi")
-    keys = touched.select(*LOG_KEY).distinct()
-    decoded = decode_transfers(logs.join(keys, LOG_KEY, "left_semi"))
+    decoded = decode_transfers(with_keys_of(logs, touched))
     r = requests.select("request_id", "token", "account")
     by_from = decoded.join(r, (decoded.token == r.token) & (decoded.from_address == r.account)).select(decoded["*"], "request_id")
     by_to = decoded.join(r, (decoded.token == r.token) & (decoded.to_address == r.account)).select(decoded["*"], "request_id")
@@ -78,37 +77,37 @@ def request_coverage(logs: DataFrame, blocks: DataFrame, requests: DataFrame) ->
     )
 
 
-def requests_incoming(logs: DataFrame, txns: DataFrame, blocks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every usable request's incoming rows, each tagged with its request_id."""
+def requests_incoming(
+    logs: DataFrame, txns: DataFrame, blocks: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Every usable request's incoming rows, tagged with its request_id, and a count per request.
+
+    The counts are the transactions selected by the threshold and the rows to store.
+    """
     usable = usable_requests(requests)
     # The threshold and the selection both read the candidates: decode the logs once.
     ranged = checkpointed(request_candidates(logs, blocks, usable))
-    cut = ingest.range_cutoffs(ranged, usable, REQUEST_KEY).select("request_id", "cutoff")
-    selected = ranged.join(cut, "request_id").where(F.col("range_idx") <= F.col("cutoff"))
+    cut = checkpointed(ingest.range_cutoffs(ranged, usable, REQUEST_KEY).select("request_id", "cutoff", "selected"))
+    selected = ranged.join(cut.drop("selected"), "request_id").where(F.col("range_idx") <= F.col("cutoff"))
     last = ingest.dedupe_last(selected, key=("request_id", "tx_hash"))
     enriched = ingest.enrich_transfers(last, txns, blocks)
     priced = drop_unpriced(enriched)
-    return ingest.normalize_transfers(priced, "request_id")
+    incoming = checkpointed(ingest.normalize_transfers(priced, "request_id"))
+    stored = incoming.groupBy("request_id").agg(F.count(F.lit(1)).alias("stored"))
+    counts = usable.select("request_id").join(cut.drop("cutoff"), "request_id", "left").join(stored, "request_id", "left")
+    return incoming, counts.fillna(0)
 
 
 def ingest_all_requests(
     logs: DataFrame, txns: DataFrame, blocks: DataFrame, stored: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """All usable requests in one job; for a hash chosen by several, the largest request_id wins."""
-    tagged = requests_incoming(logs, txns, blocks, requests)
-    winners = ingest.dedupe_last(tagged, key=("tx_hash",), order=("request_id",)).drop("request_id")
-    return ingest.upsert_transfers(stored, winners)
+) -> tuple[DataFrame, DataFrame]:
+    """The merged table after all usable requests, and each request's counts.
 
-
-def request_fill_counts(logs: DataFrame, txns: DataFrame, blocks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per usable request: transactions selected by the threshold and rows it would store."""
-    usable = usable_requests(requests)
-    ranged = request_candidates(logs, blocks, usable)
-    cut = ingest.range_cutoffs(ranged, usable, REQUEST_KEY).select("request_id", "selected")
-    stored = requests_incoming(logs, txns, blocks, requests).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("stored")
-    )
-    return usable.select("request_id").join(cut, "request_id", "left").join(stored, "request_id", "left").fillna(0)
+    For a hash chosen by several requests, the largest request_id wins.
+    """
+    tagged, counts = requests_incoming(logs, txns, blocks, requests)
+    winners = ingest.dedupe_last(tagged, key=("tx_hash",), order=("request_id",)).drop("request_id")
+    return ingest.upsert_transfers(stored, winners), counts
 
 
 # Reference SQL (DuckDB) for the request check.

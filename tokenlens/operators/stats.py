@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenlens.functions.exact import utc_date
+from tokenlens.functions.exact import epoch_seconds, utc_date
 from tokenlens.operators.ordering import running_totals
 from tokenlens.sources.sinks import checkpointed
 
@@ -65,6 +65,7 @@ def exact_median(
     accuracy: int = 10000,
     name: str = "median",
     materialize: bool = False,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact median of `value` per `keys` group (nulls ignored, ties as separate ranks).
 
@@ -76,6 +77,8 @@ def exact_median(
 
     The values are read in several passes. With `materialize`, the narrow (keys, value)
     rows are checkpointed first, so an input built by joins is computed once, not per pass.
+    `few_groups` says that the groups are bounded in number, such as days; their brackets are
+    then broadcast, and the values aren't shuffled to meet them.
     """
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
@@ -95,7 +98,8 @@ def exact_median(
     )
 
     def bracketed(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
-        rows = vals.join(bounds, keys) if keys else vals.crossJoin(F.broadcast(bounds))
+        small = F.broadcast(bounds) if few_groups or not keys else bounds
+        rows = vals.join(small, keys) if keys else vals.crossJoin(small)
         cls = F.when(F.col("_v") < F.col(lo), -1).when(F.col("_v") > F.col(hi), 1).otherwise(0)
         return rows.groupBy(*keys, cls.alias("_cls"), F.when(cls == 0, F.col("_v")).alias("_cv")).agg(
             F.count(F.lit(1)).alias("_cnt")
@@ -151,6 +155,28 @@ def exact_median(
     return total.join(out.drop("n"), how="left").select("n", name)
 
 
+def gas_price_percentiles_by_hour(transfers: DataFrame) -> DataFrame:
+    """Per UTC hour, the number of priced rows and the exact median and 90th percentile of their gas price.
+
+    The percentile is the smallest price that at least 90% of the hour's rows don't exceed.
+    """
+    seconds = epoch_seconds("ts")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    prices = priced_transfers(transfers).groupBy(hour.alias("hour"), "gas_price").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Equal prices are one row; slices of the price's logarithm spread a busy hour over tasks.
+    slice_ = F.floor(F.log2(F.col("gas_price").cast("double") + 1) * 64)
+    ranked = running_totals(prices, [F.col("gas_price")], [slice_], {"_last": F.col("_cnt")}, ["hour"])
+    hours = prices.groupBy("hour").agg(F.sum("_cnt").alias("n"))
+    n, low, high = F.col("n"), *_middle_ranks(F.col("n"))
+    at = lambda rank: F.min(F.when(F.col("_last") >= rank, F.col("gas_price")))
+    # One row per hour of the calendar: small enough to broadcast.
+    picked = ranked.join(F.broadcast(hours), "hour").groupBy("hour", "n").agg(
+        at(low).alias("_v1"), at(high).alias("_v2"), at(F.floor((9 * n + 9) / 10)).alias("p90_gas")
+    )
+    median = ((F.col("_v1") + F.col("_v2")) / F.lit(2)).cast("decimal(38,1)")
+    return picked.select("hour", "n", median.alias("median_gas"), F.col("p90_gas").cast("decimal(38,0)").alias("p90_gas"))
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,
@@ -158,9 +184,12 @@ def approx_quantiles(
     names: Sequence[str],
     keys: Sequence[str] = (),
     accuracy: int = 10000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Approximate quantiles per group, each snapped to an actual input value.
 
+    `few_groups` says that the groups are bounded in number, such as days; they are then broadcast.
+
     `percentile_approx` keeps rank error below n / accuracy but works in doubles, so
     its answer is moved to the nearest input value at or above it; the rank error bound
     is kept because no input value lies strictly between the two.
@@ -171,7 +200,8 @@ def approx_quantiles(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", list(probs), accuracy).alias("_q")
     )
     q = q.select(*keys, "n", *[F.col("_q")[i].alias(f"_q{i}") for i in range(len(probs))])
-    rows = vals.join(q, keys) if keys else vals.crossJoin(F.broadcast(q))
+    small = F.broadcast(q) if few_groups or not keys else q
+    rows = vals.join(small, keys) if keys else vals.crossJoin(small)
     snapped = rows.groupBy(*keys).agg(
         F.first("n").alias("n"),
         *[

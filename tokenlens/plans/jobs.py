@@ -9,13 +9,15 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlens.operators import activity, ingest, logs as logops, ordering, quality, report, requests, stats
 from tokenlens.plans import export
 from tokenlens.plans.fill import FillSettings, fill
-from tokenlens.sources.sinks import new_location, work_dir, write_json, write_version
+from tokenlens.sources.sinks import checkpointed, new_location, work_dir, write_json, write_version
 from tokenlens.sources.tables import ChainTables, read_table, read_transfers
 from tokenlens.schemas import TRANSFERS
 from tokenlens.streaming import jobs as streams
@@ -142,20 +144,29 @@ def normalize_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every token's normalized chain transfers into the stored table (new location)."""
+    """Merge every token's normalized chain transfers into the stored table (new location).
+
+    The numbers of replaced, added and kept rows are written beside it.
+    """
     t = ChainTables(spark, tables_dir)
-    merged = ingest.upsert_transfers(t.stored, _normalized_all(t))
+    incoming = checkpointed(_normalized_all(t))
+    merged = ingest.upsert_transfers(t.stored, incoming)
+    write_version(ingest.upsert_counts(t.stored, incoming), new_location(spark, "upsert_counts"))
     return read_table(spark, write_version(merged, new_location(spark, "transfers")), TRANSFERS)
 
 
 # The fill
 
 
-def _filled(spark: SparkSession, tables_dir: str, settings: FillSettings | None) -> str:
-    """Run the fill, write the merged table and the unmatched report, and return the table's path."""
+def _filled(spark: SparkSession, tables_dir: str, settings: FillSettings | None, first: bool = False) -> str:
+    """Run the fill, write the merged table and the unmatched report, and return the table's path.
+
+    The `first` fill starts from an empty table.
+    """
     t = ChainTables(spark, tables_dir)
     work_dir(spark)
-    result = fill(t.logs, t.txns, t.blocks, t.stored, settings or default_settings(t), materialize=True)
+    existing = spark.createDataFrame([], TRANSFERS) if first else t.stored
+    result = fill(t.logs, t.txns, t.blocks, existing, settings or default_settings(t), materialize=True)
     write_version(result.unmatched, new_location(spark, "unmatched"))
     return write_version(result.merged, new_location(spark, "transfers"))
 
@@ -165,6 +176,11 @@ def ingest_transfers(spark: SparkSession, tables_dir: str, settings: FillSetting
     return read_table(spark, _filled(spark, tables_dir, settings), TRANSFERS)
 
 
+def first_fill(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
+    """Create the transfers table with the fill's rows alone, where none is stored yet."""
+    return read_table(spark, _filled(spark, tables_dir, settings, first=True), TRANSFERS)
+
+
 def fill_then_export_jsonl(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
     """Run the fill, then write the gas report of the table it wrote as JSON Lines."""
     return _exported(spark, _filled(spark, tables_dir, settings))
@@ -174,25 +190,27 @@ def ingest_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ChainTables(spark, tables_dir)
     rejected = requests.validate_fill_requests(t.fill_requests).where(~F.col("usable"))
     write_version(rejected, new_location(spark, "rejected_requests"))
-    merged = requests.ingest_all_requests(t.logs, t.txns, t.blocks, t.stored, t.fill_requests)
+    merged, counts = requests.ingest_all_requests(t.logs, t.txns, t.blocks, t.stored, t.fill_requests)
+    write_version(counts, new_location(spark, "request_counts"))
     return read_table(spark, write_version(merged, new_location(spark, "transfers")), TRANSFERS)
 
 
-def refresh_transfers_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refill the default account and token for logs ingested after its request was made."""
+def refresh_transfers_incremental(
+    spark: SparkSession, tables_dir: str, settings: FillSettings | None = None, watermark: datetime | None = None
+) -> DataFrame:
+    """Refill one account and token for logs ingested after the last run's watermark.
+
+    Without a watermark all logs are new. The new one is written beside the table.
+    """
     from tokenlens.plans.maintenance import refresh_incremental
 
     t = ChainTables(spark, tables_dir)
-    s = default_settings(t)
-    watermark = (
-        requests.validate_fill_requests(t.fill_requests)
-        .where(F.col("usable"))
-        .join(t.fill_requests.select("request_id", "requested_at"), "request_id")
-        .orderBy("request_id")
-        .first()["requested_at"]
+    merged, mark = refresh_incremental(
+        t.logs, t.txns, t.blocks, t.stored, settings or default_settings(t), watermark
     )
-    merged, _ = refresh_incremental(t.logs, t.txns, t.blocks, t.stored, s, watermark)
-    return read_table(spark, write_version(merged, new_location(spark, "transfers")), TRANSFERS)
+    path = write_version(merged, new_location(spark, "transfers"))
+    write_version(spark.createDataFrame([(mark,)], "watermark timestamp"), new_location(spark, "watermarks"))
+    return read_table(spark, path, TRANSFERS)
 
 
 def reorg_resync_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,6 +329,13 @@ def account_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.account_activity_counts(_decoded(ChainTables(spark, tables_dir)))
 
 
+def token_holder_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's exact balance; the check of each token's total is written beside it."""
+    limbs = checkpointed(activity.holder_limbs(_decoded(ChainTables(spark, tables_dir))))
+    write_version(activity.holder_totals(limbs), new_location(spark, "holder_totals"))
+    return activity.token_holder_balances(limbs)
+
+
 def counterparty_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.counterparty_pairs(_decoded(ChainTables(spark, tables_dir)))
 
@@ -344,6 +369,10 @@ def median_gas_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.median_gas_by_token(_decoded(t), t.txns)
 
 
+def gas_price_percentiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.gas_price_percentiles_by_hour(ChainTables(spark, tables_dir).stored)
+
+
 def daily_median_gas(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ChainTables(spark, tables_dir)
     return activity.daily_median_gas(t.txns, t.blocks)

@@ -178,7 +178,7 @@ def stream_fill_requests(
             return
         checked = validate_fill_requests(batch)
         checked.where(~F.col("usable")).write.mode("overwrite").parquet(f"{rejected_root}/batch={batch_id}")
-        tagged = requests_incoming(logs, txns, blocks, batch).join(
+        tagged = requests_incoming(logs, txns, blocks, batch)[0].join(
             batch.select("request_id", "requested_at"), "request_id"
         )
         winners = ingest.dedupe_last(tagged, key=("tx_hash",), order=("requested_at", "request_id"))
