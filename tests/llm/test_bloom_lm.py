@@ -45,17 +45,29 @@ def test_scores_match_plain_counts(documents, monkeypatch, share):
 
 def test_probabilities_sum_to_one_at_most(documents):
     docs = documents(list(enumerate(sentences(random.Random(7), 300))))
-    vocabulary = bloom_lm.count_table(docs, lambda found: bloom_lm.with_ends(found)[0])
-    model = bloom_lm.train(docs, vocabulary)
+    model, _, _ = bloom_lm.train(docs)
     totals = []
-    for h in range(len(model.histories)):
-        pair = model.pairs.levels(bloom_lm.pair_code(np.full(len(model.words), model.histories[h]), model.words))
-        share = np.maximum(model.pairs.count(pair) - model.discount, 0) / model.seen[h]
+    for h in range(len(model.words)):
+        pair = model.pairs.levels(bloom_lm.pair_code(np.full(len(model.words), model.words[h]), model.words))
+        share = np.maximum(model.pairs.count(pair) - model.discount, 0) / model.counts[h]
         totals.append((share + model.rest[h] * model.base(model.counts)).sum() + model.rest[h] * model.base(np.zeros(1))[0])
     # A false hit of the filter adds a little to one word's probability now and then.
     assert 0.99 < np.median(totals) < 1.01 and 0.98 < np.mean(totals) < 1.03
 
 
+def test_rare_pairs_count_whatever_the_size(documents, monkeypatch):
+    docs = documents(list(enumerate(sentences(random.Random(8), 400))))
+    scores = lambda: {r.doc_id: r.score for r in bloom_lm.score_documents(docs, held()).collect()}
+    whole = scores()
+    # Now few words and pairs are frequent, as in a large corpus, and the others spread over shards.
+    monkeypatch.setattr(bloom_lm, "WORD_SHARE", 200)
+    monkeypatch.setattr(bloom_lm, "PAIR_SHARE", 30)
+    monkeypatch.setattr(bloom_lm, "SHARD", 500)
+    cut = scores()
+    assert cut.keys() == whole.keys()
+    assert all(abs(cut[k] - whole[k]) < 0.02 * abs(whole[k]) + 0.1 for k in whole)
+
+
 def test_filter_gives_counts_back():
     codes = mix(np.arange(30_000, dtype=np.uint64))
     counts = np.random.default_rng(1).zipf(1.5, 20_000).clip(1, 10**6)

@@ -1,19 +1,23 @@
-"""Language-model scores from a log-frequency Bloom filter of word pairs.
+"""Language-model scores from log-frequency Bloom filters of word pairs.
 
 The model interpolates word pairs with single words. Pair counts are quantised on a logarithmic
-scale, and a pair of level q is put into the filter q times, once with each number up to q; a
+scale, and a pair of level q is put into a filter q times, once with each number up to q; a
 reader probes with 1, 2, ... until a probe fails, which gives the count back. Single-word counts
 are exact: frequent words come with the model, all others from a join with the count table.
 
-What is sent to the tasks is bounded at any corpus size. It holds words and pairs by their
-share of all words: at most `WORD_SHARE` words and `PAIR_SHARE` pairs can have a share of one
-in that many.
+Every pair of the training texts is stored, so the model grows with them, but no task holds all
+of it. The pairs are dealt into shards of bounded size by their hash, with one filter each, and
+the tokens of the texts go to the shard of their pair. Only frequent words and pairs are sent to
+all tasks: at most `WORD_SHARE` words and `PAIR_SHARE` pairs can have a share of one in that many.
+So no shard gets a crowd of equal pairs.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,65 +29,89 @@ from tokenlens.sources.sinks import checkpointed
 
 WORD_SHARE = 1 << 21
 PAIR_SHARE = 1 << 18
+#: Training tokens per shard, which its pairs can't outnumber.
+SHARD = 1 << 20
 #: Added to the count of every word, and of one unknown word.
 SMOOTHING = 0.1
 #: Levels per doubling of a count, filter bits per entry, and hashes per entry.
 LEVELS = 2
 ENTRY_BITS = 20
 HASHES = 10
-#: Codes of the end of a text, and of its start as the word before the first.
-END, START = np.uint64(1), np.uint64(2)
+#: Code of the end of a text, which also stands before the first word of one.
+END = np.uint64(1)
+
+#: Records on their way to a shard are packed, at most so many in a row.
+PACKED = 256
+PACKED_FIELDS = "shard int, kind int, data binary"
+#: Kinds of packed rows. A shard's filter sorts before the tokens that it is asked for.
+FILTER, TOKENS, SUMS, FREQUENT, WORDS = range(5)
+#: How often a pair occurs, and the word it starts with.
+COUNT = np.dtype([("pair", "u8"), ("before", "u8"), ("n", "i8")])
+#: What the pairs of one shard say of the word they start with: its occurrences, their stored counts, and how many there are.
+WORD = np.dtype([("code", "i8"), ("n", "i8"), ("stored", "f8"), ("pairs", "i8"), ("once", "i8"), ("twice", "i8")])
+#: A token: its text, its pair, the count of its word, and the count and rest of the word before.
+TOKEN = np.dtype([("text", "i8"), ("pair", "u8"), ("n", "i8"), ("seen", "f4"), ("rest", "f4")])
+#: Sums over tokens of a text.
+SUM = np.dtype([("row_key", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")])
 
 
 def with_ends(found: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(code, previous code, text) of every token: the words of each text, then one end."""
-    n = len(found.offsets) - 1
     code = np.insert(found.code, found.offsets[1:], END)
-    text = np.repeat(np.arange(n), np.diff(found.offsets) + 1)
-    before = np.concatenate([[START], code[:-1]])[: len(code)]
-    before[found.offsets[:-1] + np.arange(n)] = START
-    return code, before, text
+    text = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets) + 1)
+    return code, np.concatenate([[END], code[:-1]])[: len(code)], text
 
 
-def counted(parts: Iterable[np.ndarray], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(distinct codes, counts) of all parts, merged as far as `most` codes fit at once."""
-    held, size = [], 0
+def merged(parts: list[np.ndarray]) -> np.ndarray:
+    """One `COUNT` record per pair, in order of the pair."""
+    counts = np.concatenate([np.zeros(0, COUNT), *parts])
+    counts = counts[np.argsort(counts["pair"])]
+    first = np.flatnonzero(np.diff(counts["pair"], prepend=~counts["pair"][:1]))
+    out = counts[first]
+    if len(out):
+        out["n"] = np.add.reduceat(counts["n"], first)
+    return out
 
-    def merge():
-        codes, counts = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(codes)
-        first = np.flatnonzero(np.concatenate([[True], np.diff(codes[order]) != 0]))
-        return codes[order][first], np.add.reduceat(counts[order], first)
 
+def counted(parts: Iterable[np.ndarray], most: int = 4_000_000) -> Iterator[np.ndarray]:
+    """The `COUNT` records of all parts, merged as far as `most` fit at once."""
+    held, size = [], 0
     for part in parts:
-        if len(part):
-            held.append(np.unique(part, return_counts=True))
-            size += len(held[-1][0])
+        held.append(part)
+        size += len(part)
         if size > most:
-            held = [merge()]
-            if 2 * (size := len(held[0][0])) > most:
+            held = [merged(held)]
+            if 2 * (size := len(held[0])) > most:
                 yield held[0]
                 held, size = [], 0
     if held:
-        yield merge()
+        yield merged(held)
 
 
-def count_table(docs: DataFrame, codes_of) -> DataFrame:
-    """(code, n): how often each code that `codes_of` finds in the words occurs in all texts."""
+def packed(records: np.ndarray, shard: np.ndarray, kind: int) -> pa.RecordBatch:
+    """The records as rows of `PACKED_FIELDS`, each for one shard."""
+    order = np.argsort(shard, kind="stable")
+    records, shard = records[order], shard[order]
+    place = np.arange(len(shard)) - np.searchsorted(shard, shard)
+    first = np.flatnonzero(place % PACKED == 0)
+    ends = (np.append(first, len(records)) * records.itemsize).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(records.tobytes())])
+    return pa.record_batch({"shard": shard[first].astype(np.int32), "kind": np.full(len(first), kind, np.int32), "data": data})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, n in counted(codes_of(w.words(p.column("text"))) for p in w.pieces(batches)):
-            yield pa.record_batch({"code": w.signed(codes), "n": n})
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, memoryview]]:
+    """(shard, kind, data) of the packed rows; neighbours of one shard and kind come together."""
+    for batch in batches:
+        shard, kind = batch.column("shard").to_numpy(), batch.column("kind").to_numpy()
+        data = batch.column("data").cast(pa.large_binary())
+        ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
+        new = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(kind, prepend=-1) != 0))
+        for a, b in zip(new, np.append(new[1:], len(shard))):
+            yield int(shard[a]), int(kind[a]), memoryview(data.buffers()[2])[ends[a] : ends[b]]
 
 
-def collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A count table of proven size as arrays, in order of the code."""
-    table = counts.toArrow()
-    codes, n = table.column("code").to_numpy().view(np.uint64), table.column("n").to_numpy()
-    order = np.argsort(codes)
-    return codes[order], n[order]
+def shard_of(codes: np.ndarray, shards: int) -> np.ndarray:
+    return (codes.view(np.uint64) % np.uint64(shards)).astype(np.int32)
 
 
 def find(sorted_codes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -98,6 +126,11 @@ def pair_code(before: np.ndarray, code: np.ndarray) -> np.ndarray:
     return w.mix(before * np.uint64(0xD1342543DE82EF95) + code)
 
 
+def quantised(counts: np.ndarray, least: float) -> np.ndarray:
+    """The counts that a filter whose least count is `least` gives back."""
+    return least * 2.0 ** (np.floor(LEVELS * np.log2(np.maximum(counts / least, 1)) + 1e-9) / LEVELS)
+
+
 class LogFrequencyFilter:
     """Approximate counts of codes: never less than stored, rarely more."""
 
@@ -136,72 +169,120 @@ class LogFrequencyFilter:
 
 @dataclass
 class Model:
-    """P(word | before) = discounted pair share + what the pairs of `before` leave, by single-word share."""
+    """P(word | before) = discounted pair share + what the pairs of `before` leave, by single-word share.
+
+    It holds the frequent words and pairs; the shards have the other pairs.
+    """
 
     total: int
     vocabulary: int
+    shards: int
     words: np.ndarray
     counts: np.ndarray
-    histories: np.ndarray  # words that pairs may start with
-    seen: np.ndarray  # how often each is followed by a word or an end
-    rest: np.ndarray  # the share its stored pairs leave
+    rest: np.ndarray  # the share that the pairs starting with each word leave
     pairs: LogFrequencyFilter
     discount: float
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return (counts + SMOOTHING) / (self.total + SMOOTHING * (self.vocabulary + 1))
 
+    def sums(self, tokens: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """`SUM` records of `TOKEN` records whose pairs occur `count` times."""
+        single = self.base(tokens["n"])
+        share = np.maximum(count - self.discount, 0) / np.maximum(tokens["seen"], 1)
+        text, at = np.unique(tokens["text"], return_inverse=True)
+        out = np.zeros(len(text), SUM)
+        out["row_key"], out["n_tokens"] = text, np.bincount(at, minlength=len(text))
+        out["n_known"] = np.bincount(at, tokens["n"] > 0, len(text))
+        out["base_score"] = np.bincount(at, np.log10(single), len(text))
+        out["score"] = np.bincount(at, np.log10(np.minimum(share + tokens["rest"] * single, 1.0)), len(text))
+        return out
+
+
+def pair_shards(docs: DataFrame, shards: int, least: float) -> DataFrame:
+    """The pairs of all texts by shard, as packed rows.
 
-def train(docs: DataFrame, vocabulary: DataFrame) -> Model:
-    """Fit the model to all texts of `docs`, whose token counts are `vocabulary`."""
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, counts = collected(vocabulary.where(F.col("n") >= total / WORD_SHARE))
-    least = max(1.0, total / PAIR_SHARE)
-    # A pair is no more frequent than its words, so only frequent words can form a stored pair.
-    common = np.append(words[counts >= least], START)
-    common.sort()
+    Each shard has a filter of its pairs that occur less than `least` times, the counts of the
+    others, and what its pairs say of the words they start with.
+    """
 
-    def pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for piece in w.pieces(batches):
+                code, before, _ = with_ends(w.words(piece.column("text")))
+                pair, first, n = np.unique(pair_code(before, code), return_index=True, return_counts=True)
+                out = np.empty(len(pair), COUNT)
+                out["pair"], out["before"], out["n"] = pair, before[first], n
+                yield out
+
+        for counts in counted(parts()):
+            yield packed(counts, shard_of(counts["pair"].copy(), shards), TOKENS)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(unpacked(batches), lambda row: row[0]):
+            counts = merged(list(counted(np.frombuffer(data, COUNT) for _, _, data in rows)))
+            n, often = counts["n"], counts["n"] >= least
+            filter = LogFrequencyFilter(counts["pair"][~often], n[~often], 1)
+            yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([FILTER], pa.int32()), pa.array([pickle.dumps(filter)])], ["shard", "kind", "data"])
+            yield packed(counts[often], np.full(often.sum(), shard), FREQUENT)
+            code, at = np.unique(counts["before"], return_inverse=True)
+            words = np.zeros(len(code), WORD)
+            words["code"] = w.signed(code)
+            stored = np.where(often, quantised(n, least), quantised(n, 1))
+            for name, values in {"n": n, "stored": stored, "pairs": None, "once": n == 1, "twice": n == 2}.items():
+                words[name] = np.bincount(at, values, len(code))
+            yield packed(words, np.full(len(code), shard), WORDS)
+
+    dealt = docs.select("text").mapInArrow(count, PACKED_FIELDS).repartition("shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(store, PACKED_FIELDS)
+
+
+def columns_of(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
+
+
+def train(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """Fit the model to all texts of `docs`: what all tasks get, the words (code, n, rest) and the shards."""
+
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in w.pieces(batches):
-            code, before, _ = with_ends(w.words(piece.column("text")))
-            at = find(common, before)
-            keep = (at >= 0) & (find(common, code) >= 0)
-            pair, first, n = np.unique(pair_code(before[keep], code[keep]), return_index=True, return_counts=True)
-            yield pa.record_batch({"code": w.signed(pair), "history": at[keep][first].astype(np.int32), "n": n})
-
-    pairs = docs.select("text").mapInArrow(pair_rows, "code long, history int, n long")
-    pairs = pairs.groupBy("code", "history").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-    pair, n = pairs.column("code").to_numpy().view(np.uint64), pairs.column("n").to_numpy()
-    once, twice = np.count_nonzero(n == 1), np.count_nonzero(n == 2)
+            yield pa.record_batch({"n": [len(w.spans(piece.column("text"))[1]) + piece.num_rows]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, data in unpacked(batches):
+            yield columns_of(np.frombuffer(data, WORD))
+
+    total = docs.select("text").mapInArrow(size, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shards, least = total // SHARD + 1, max(1.0, total / PAIR_SHARE)
+    stored = checkpointed(pair_shards(docs, shards, least))
+    sums = stored.where(F.col("kind") == WORDS).mapInArrow(unpack, "code long, n long, stored double, pairs long, once long, twice long")
+    # A word occurs as often as a pair starts with it, and as many texts start as end.
+    vocabulary = checkpointed(sums.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "stored", "pairs", "once", "twice")]))
+    distinct, once, twice = vocabulary.agg(F.count("*"), F.sum("once"), F.sum("twice")).first()
     discount = once / (once + 2 * twice) if once else 0.5
-    filter = LogFrequencyFilter(pair, n, least)
-    place = find(words, common)
-    seen = np.where(place >= 0, counts[place] if len(counts) else 0, counts[words == END].sum()).astype(float)
-    kept = np.maximum(filter.count(filter.level(n)) - discount, 0)
-    used = np.bincount(pairs.column("history").to_numpy(), kept, len(common)) / np.maximum(seen, 1)
-    return Model(total, distinct, words, counts, common, seen, np.clip(1 - used, 1e-9, 1), filter, discount)
-
-
-def score_tokens(model: Model, found: w.Words) -> dict[str, np.ndarray]:
-    """Sums per text over its frequent tokens, and the other tokens for the join."""
-    code, before, text = with_ends(found)
-    n = len(found.offsets) - 1
-    at, history = find(model.words, code), find(model.histories, before)
-    known = at >= 0
-    single = model.base(np.where(known, model.counts[at] if len(model.counts) else 0, 0))
-    level = np.zeros(len(code), np.int64)
-    probe = np.flatnonzero((history >= 0) & (find(model.histories, code) >= 0))
-    level[probe] = model.pairs.levels(pair_code(before[probe], code[probe]))
-    rest = np.where(history >= 0, model.rest[history], 1.0)
-    share = np.maximum(model.pairs.count(level) - model.discount, 0) / np.maximum(model.seen[history], 1)
-    # A rare word is in no stored pair: its score is that of the word, which the join adds, and the rest.
-    score = np.where(known, np.log10(np.minimum(share + rest * single, 1.0)), np.log10(rest))
-    total = lambda x: np.bincount(text, x, n)
-    return {
-        "n_tokens": total(None).astype(np.int64), "n_known": total(known).astype(np.int64),
-        "base_score": total(np.where(known, np.log10(single), 0.0)), "score": total(score),
-        "rare": code[~known], "text": text[~known],
-    }
+    rest = F.greatest(F.lit(1e-9), F.least(F.lit(1.0), 1 - (F.col("stored") - discount * F.col("pairs")) / F.col("n")))
+    vocabulary = vocabulary.select("code", "n", rest.alias("rest"))
+
+    common = vocabulary.where(F.col("n") >= total / WORD_SHARE).toArrow()
+    words = common.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    often = [np.frombuffer(data, COUNT) for _, _, data in unpacked(stored.where(F.col("kind") == FREQUENT).toArrow().to_batches())]
+    pairs = merged(often)
+    counts, rest = (common.column(c).to_numpy()[order] for c in ("n", "rest"))
+    return Model(total, distinct, shards, words[order], counts, rest, LogFrequencyFilter(pairs["pair"], pairs["n"], least), discount), vocabulary, stored
+
+
+def tokens_of(model: Model, piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """(token records, code, previous code, places of both in the model) of a piece's texts."""
+    code, before, text = with_ends(w.words(piece.column("text")))
+    at, history = find(model.words, code), find(model.words, before)
+    out = np.zeros(len(code), TOKEN)
+    out["text"], out["pair"], out["rest"] = piece.column("row_key").to_numpy()[text], pair_code(before, code), 1
+    if len(model.words):
+        out["n"] = np.where(at >= 0, model.counts[at], 0)
+        out["seen"] = np.where(history >= 0, model.counts[history], 0)
+        out["rest"] = np.where(history >= 0, model.rest[history], 1)
+    return out, code, before, at, history
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -220,50 +301,69 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         F.xxhash64("doc_id", "text").alias("row_key"),
     )
     training = rows.where("not held_out")
-    vocabulary = checkpointed(count_table(training, lambda found: with_ends(found)[0]))
-    model = train(training, vocabulary)
+    model, vocabulary, stored = train(training)
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    fields = "row_key long, code long, copies int, held_out int, doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The tokens whose words the model holds: sums of those with a frequent pair, and the others for their shards."""
+        model = sent.value
+        for piece in w.pieces(batches):
+            tokens, _, _, at, history = tokens_of(model, piece)
+            tokens = tokens[(at >= 0) & (history >= 0)]
+            level = model.pairs.levels(tokens["pair"])
+            sums = model.sums(tokens[level > 0], model.pairs.count(level[level > 0]))
+            yield packed(sums, shard_of(sums["row_key"].copy(), model.shards), SUMS)
+            tokens = tokens[level == 0]
+            yield packed(tokens, shard_of(tokens["pair"].copy(), model.shards), TOKENS)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other tokens. A word that the model holds has the pair for a code, which no word has."""
         for piece in w.pieces(batches):
-            out = score_tokens(sent.value, w.words(piece.column("text")))
-            n, m = piece.num_rows, len(out["rare"])
-            key = piece.column("row_key").to_numpy()
-            zeros, none = np.zeros(m), pa.nulls(m, pa.int64())
-            both = lambda a, b: np.concatenate([a, b])
-            yield pa.record_batch(
-                {
-                    # The row of the text itself has its key for a code, which no word has.
-                    "row_key": both(key, key[out["text"]]),
-                    "code": both(key, w.signed(out["rare"])),
-                    "copies": both(np.ones(n, np.int32), np.zeros(m, np.int32)),
-                    "held_out": both(piece.column("held_out").cast(pa.int32()).to_numpy(), np.zeros(m, np.int32)),
-                    "doc_id": pa.concat_arrays([piece.column("doc_id"), none]),
-                    "n_tokens": both(out["n_tokens"], np.zeros(m, np.int64)),
-                    "n_known": both(out["n_known"], np.zeros(m, np.int64)),
-                    "base_score": both(out["base_score"], zeros),
-                    "score": both(out["score"], zeros),
-                }
-            )
-
-    tokens = rows.mapInArrow(score, fields)
-    rare = vocabulary.where(F.col("n") < model.total / WORD_SHARE)
-    is_token, n = F.col("copies") == 0, F.coalesce("n", F.lit(0))
-    single = F.when(is_token, F.log10((n + SMOOTHING) / (model.total + SMOOTHING * (model.vocabulary + 1)))).otherwise(0.0)
-    sums = (
-        tokens.join(rare, "code", "left")
-        .groupBy("row_key")
-        .agg(
-            F.sum("copies").alias("copies"), F.max("doc_id").alias("doc_id"), (F.max("held_out") == 1).alias("held_out"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(is_token & (n > 0), 1).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + single).alias("base_score"), F.sum(F.col("score") + single).alias("score"),
-        )
+            tokens, code, before, at, history = tokens_of(sent.value, piece)
+            keep = (at < 0) | (history < 0)
+            pair = tokens["pair"]
+            codes = {"code": np.where(at < 0, code, pair)[keep], "before": np.where(history < 0, before, pair)[keep], "pair": pair[keep]}
+            rest = {name: np.ascontiguousarray(tokens[name][keep]) for name in ("text", "n", "seen", "rest")}
+            yield pa.record_batch({name: w.signed(x) for name, x in codes.items()} | rest)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = np.empty(batch.num_rows, TOKEN)
+            for name in TOKEN.names:
+                tokens[name] = batch.column(name).to_numpy().view(np.uint64) if name == "pair" else batch.column(name).to_numpy()
+            yield packed(tokens, shard_of(tokens["pair"].copy(), sent.value.shards), TOKENS)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, filter = -1, None
+        for shard, kind, data in unpacked(batches):
+            if kind == FILTER:
+                held, filter = shard, pickle.loads(data)
+            elif kind == SUMS:
+                yield columns_of(np.frombuffer(data, SUM))
+            else:
+                tokens = np.frombuffer(data, TOKEN)
+                count = filter.count(filter.levels(tokens["pair"])) if held == shard else np.zeros(len(tokens))
+                yield columns_of(sent.value.sums(tokens, count))
+
+    texts = rows.select("row_key", "text")
+    words = vocabulary.where(F.col("n") < model.total / WORD_SHARE)
+    after = words.select("code", F.col("n").alias("word_n"))
+    before = words.select(F.col("code").alias("before"), F.col("n").alias("before_n"), F.col("rest").alias("before_rest"))
+    others = texts.mapInArrow(rare, "code long, before long, pair long, text long, n long, seen float, rest float")
+    others = others.join(after, "code", "left").join(before, "before", "left").select(
+        "text", "pair", F.coalesce("word_n", "n").alias("n"),
+        F.coalesce("before_n", "seen").cast("float").alias("seen"), F.coalesce("before_rest", "rest").cast("float").alias("rest"),
     )
+    asked = texts.mapInArrow(frequent, PACKED_FIELDS).union(others.mapInArrow(pack, PACKED_FIELDS))
+    asked = asked.union(stored.where(F.col("kind") == FILTER)).repartition("shard").sortWithinPartitions("shard", "kind")
+    names = ("n_tokens", "n_known", "base_score", "score")
+    scored = asked.mapInArrow(score, "row_key long, n_tokens long, n_known long, base_score double, score double")
+    scored = scored.groupBy("row_key").agg(*[F.sum(c).alias(c) for c in names])
+    # Repeated rows share a key, so their sums are those of all copies.
+    keyed = rows.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.count("*").alias("copies"))
     each = lambda name: (F.col(name) / F.col("copies")).alias(name)
     whole = lambda name: each(name).cast("long").alias(name)
-    return sums.select(
+    return keyed.join(scored, "row_key").select(
         "doc_id", "held_out", whole("n_tokens"), whole("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         each("base_score"), each("score"), F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"),
     ).drop("copy")
