@@ -34,3 +34,36 @@ def test_sentences_and_their_order_decide(documents):
         ("None", ["MIT"], 1),
     ]
     assert scan_licences(docs.limit(0)).collect() == []
+
+
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer.""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "GPL-2.0-or-later": """ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.""",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "MPL-2.0": "/* SPDX-License-Identifier: MPL-2.0 */\nint x;",
+}
+
+
+def test_wrapped_texts_and_spdx_lines(documents):
+    rows = [*enumerate(WRAPPED.values()), (10, "# SPDX-License-Identifier: Apache-2.0 OR MIT\nimport x")]
+    got = {r.doc_id: r.licences for r in scan_licences(documents(rows)).collect()}
+    assert got == {**{k: [name] for k, name in enumerate(WRAPPED)}, 10: ["Apache-2.0", "MIT"]}

@@ -1,23 +1,36 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences, each is normalised, and the known ones become identifiers. The
+A text is cut into sentences, each is normalised, and the known ones become identifiers. A known
+sentence may be wrapped over several lines, or be one line or clause of a longer one. The
 sequence of a document's identifiers is then matched against ordered licence rules, longest
 first. All steps are Spark expressions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Where sentences end: at line breaks, and at white space after a full stop, ! or ?.
-SENTENCE_END = r"[\n\r]+|(?<=[.!?])\s+"
+#: Where sentences end: at blank lines, and at white space after a full stop, ! or ?.
+SENTENCE_END = r"\r?\n[^\S\n]*\n\s*|(?<=[.!?])\s+"
+#: What stands between the licences of an SPDX expression.
+SPDX_JOINT = r"(?<=SPDX-License-Identifier:[^\n]{1,200})\s+(?:OR|AND)\s+"
+#: Licences that an SPDX line may name.
+SPDX = (
+    "0BSD AFL-3.0 AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0"
+    " CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0"
+    " GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT"
+    " MIT-0 MPL-2.0 MS-PL OFL-1.1 PostgreSQL Python-2.0 Unlicense WTFPL Zlib"
+).split()
 
 #: Words of which every licence sentence holds one; other sentences aren't normalised.
 HINT = r"(?i)licen[sc]|copyright|warrant|permi(?:t|ssion)|rights reserved|public domain|redistribut|liab|spdx"
 
-#: Identifier: pattern of the whole normalised sentence (lower case, single blanks, no punctuation).
+#: Identifier: pattern of the normalised sentence (lower case, single blanks, no punctuation).
 SENTENCES = {
+    **{f"spdx-{x}": f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', x.lower())}(?: with .*)?" for x in SPDX},
     "spdx": r"spdx license identifier .*",
     "apache2": r"(?:this .*)?(?:is )?licensed under (?:the )?apache license version 2 0(?: the license)?",
     "apache2-comply": r"you may not use this file except in compliance with the license",
@@ -29,6 +42,7 @@ SENTENCES = {
     "gpl2": r"(?:this .*)?(?:is )?licensed under the gnu general public license version 2",
     "gpl3": r"(?:this .*)?(?:is )?licensed under the gnu general public license version 3",
     "gpl-free": r"this program is free software you can redistribute it and or modify it .*version 3.*",
+    "gpl2-free": r"this program is free software you can redistribute it and or modify it .*version 2.*",
     "gpl-hope": r"this program is distributed in the hope that it will be useful .*",
     "cc-by-nc4": r"(?:this .*)?(?:is )?licensed under (?:a |the )?(?:cc by nc|creative commons attribution noncommercial) 4 0.*",
     "cc-by4": r"(?:this .*)?(?:is )?licensed under (?:a |the )?(?:cc by|creative commons attribution) 4 0.*",
@@ -49,19 +63,25 @@ RULES = {
     "GPL-3.0": ("gpl3",),
     "GPL-3.0-or-later": ("gpl-free",),
     "GPL-2.0": ("gpl2",),
+    "GPL-2.0-or-later": ("gpl2-free",),
     "CC-BY-NC-4.0": ("cc-by-nc4",),
     "CC-BY-4.0": ("cc-by4",),
     "MIT-short": ("mit",),
     "Public-domain": ("public-domain",),
     "All-rights-reserved": ("all-rights",),
+    **{f"SPDX-{x}": (f"spdx-{x}",) for x in SPDX},
 }
 
 #: Names under which short and long forms of a licence are reported together.
-REPORTED = {"MIT-short": "MIT"}
+REPORTED = {"MIT-short": "MIT"} | {f"SPDX-{x}": x.removesuffix("-only") for x in SPDX}
+
+#: The patterns for sentences in which line breaks and semicolons are kept as line breaks.
+WRAPPED = {k: p.replace(" ", r"[ \n]").replace(".*", r"[a-z0-9 \n]*?") for k, p in SENTENCES.items()}
 
 
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
+    words = F.regexp_replace(F.lower(sentence), r"[^a-z0-9\n;]+", " ")
+    return F.btrim(F.regexp_replace(words, r" ?[\n;][\n; ]*", "\n"), F.lit(" \n"))
 
 
 def licences_of(sequence: Column) -> Column:
@@ -86,12 +106,16 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     texts under one doc_id give two; a null doc_id is returned as such. Other columns are
     ignored. An empty table gives no rows.
     """
-    rule = F.coalesce(*[F.when(F.col("plain").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in SENTENCES.items()])
+    rule = F.coalesce(*[F.when(F.col("found").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in WRAPPED.items()])
+    any_rule = F.lit(f"(?m)^(?:{'|'.join(WRAPPED.values())})$")
     sentences = docs.where(F.col("text").rlike(HINT)).select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", SENTENCE_END))
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), 
+        F.posexplode(F.split(F.regexp_replace("text", SPDX_JOINT, "\nSPDX-License-Identifier: "), SENTENCE_END)),
+    )
+    known = sentences.where(F.col("col").rlike(HINT)).select(
+        "doc_id", "text_hash", "pos", F.posexplode(F.regexp_extract_all(normalised(F.col("col")), any_rule, F.lit(0))).alias("part", "found")
     )
-    known = sentences.where(F.col("col").rlike(HINT)).withColumn("plain", normalised(F.col("col")))
     known = known.withColumn("id", rule).where("id is not null")
-    ordered = F.array_sort(F.collect_set(F.struct("pos", "id")))["id"].alias("sentences")
+    ordered = F.array_sort(F.collect_set(F.struct("pos", "part", "id")))["id"].alias("sentences")
     found = known.groupBy("doc_id", "text_hash").agg(ordered)
     return found.select("doc_id", licences_of(F.col("sentences")).alias("licences"), "sentences")
