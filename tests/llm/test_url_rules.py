@@ -41,3 +41,15 @@ def test_own_rules_and_aliases(spark):
     # The address without `://` keeps its text as url, but no alias reaches it.
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert judge_pages(pages.limit(0), RULES).collect() == []
+
+
+def test_relative_and_escaped_targets(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "https://b.net/es/new.html", None), (2, "https://a.org/x/old", refresh.format("new.html")), (3, "https://a.org/x/new.html", canonical("https://b.net/es/1")),
+        (4, "https://a.org/y/z", refresh.format("../x/old")), (5, "https://a.org/q", refresh.format("?p=2")), (6, "https://a.org/q?p=2", canonical("https://b.net/es/2")),
+        (7, "https://a.org/r", canonical("https://a.org/s?a=1&amp;b=2")), (8, "https://a.org/s?a=1&b=2", canonical("https://b.net/es/3")),
+        (9, "https://a.org/t", canonical("http://[bad/")), (10, "https://a.org/x/other", None),
+    ]
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(1, 9)) and len(got) == 10

@@ -8,8 +8,11 @@ takes precedence over blocked ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import html
+from collections.abc import Iterator, Sequence
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,26 @@ def plain_address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.lit("?"), query)
 
 
+def resolved(links: DataFrame) -> DataFrame:
+    """`links` (url, to) with each target as a full address: character references decoded, relative to its page.
+
+    Targets that give no address are left out.
+    """
+
+    def target(url: str, to: str) -> str | None:
+        try:
+            return urljoin(url, html.unescape(to))
+        except ValueError:  # such as an unclosed [ in the host
+            return None
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            url, to = (batch.column(c).to_pylist() for c in ("url", "to"))
+            yield pa.record_batch({"url": batch.column("url"), "to": pa.array(map(target, url, to), pa.string())})
+
+    return links.mapInArrow(resolve, "url string, to string").where("to like '%://%'")
+
+
 def ruled(urls: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """(url, rule, verdict) of the distinct `urls` (url, host, path) that some rule fits.
 
@@ -70,13 +93,10 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     """
     url = F.col("url")
     rows = pages.select("page_id", url, host_of(url).alias("host"), path_of(url).alias("path"))
-    html = F.substring_index("html", "<body", 1)
-    targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
-    absolute = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(url), "to")
-    )
+    head = F.substring_index("html", "<body", 1)
+    targets = F.array(F.regexp_extract(head, CANONICAL, 1), F.regexp_extract(head, REFRESH, 1))
     linked = pages.select(url, F.explode(targets).alias("to")).where("url is not null and to <> ''")
-    linked = checkpointed(linked.select("url", F.coalesce(absolute, "to").alias("to")).where("to like '%://%'").distinct())
+    linked = checkpointed(resolved(linked).distinct())
 
     addresses = pages.select("url").union(linked.select("to")).where("url like '%://%'").distinct()
     addresses = checkpointed(addresses.select("url", host_of(url).alias("host"), path_of(url).alias("path")))
