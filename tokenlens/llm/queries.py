@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlens.llm import bloom_lm, cotraining, jaccard_join, licences, main_text, mixing, passages, tiling, url_rules, weighted_sampling
+from tokenlens.llm import (
+    bloom_lm, collocations, cotraining, jaccard_join, licences, main_text, mixing, passages, tiling, url_rules, warc,
+    weighted_sampling,
+)
+from tokenlens.sources.sinks import new_location
 
 #: Verdict, host and path of the rules that pages are judged by.
 PAGE_RULES = [
@@ -82,3 +86,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds too."""
     return passages.find_repeats(table(spark, tables_dir, "documents")).drop("doc")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to a web archive and read back from it."""
+    return warc.archived_pages(spark, table(spark, tables_dir, "pages"), new_location(spark, "archives"))
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most fixed phrases of each language among those found 100 times or more."""
+    return collocations.find_collocations(table(spark, tables_dir, "documents"))

@@ -72,14 +72,17 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             at = to
 
 
-def spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """(data, start, end, offsets, begin) of the texts' words, as in `Words`; a null is an empty text."""
+def spans(texts: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray, ...]:
+    """(data, start, end, offsets, begin) of the texts' words, as in `Words`; a null is an empty text.
+
+    `space` says of each byte value whether it stands between words.
+    """
     texts = texts.fill_null("").cast(pa.large_string())
     begin = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[begin[0] : begin[-1]] if raw is not None else np.zeros(0, np.uint8)
     begin = begin - begin[0]
-    inside = ~SPACE[data]
+    inside = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[begin] = True
     before = np.zeros(len(data), bool)
@@ -91,9 +94,9 @@ def spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return data, start, end, np.searchsorted(start, begin), begin
 
 
-def words(texts: pa.Array) -> Words:
+def words(texts: pa.Array, space: np.ndarray = SPACE) -> Words:
     """Split and hash the texts; a null counts as an empty text."""
-    data, start, end, offsets, begin = spans(texts)
+    data, start, end, offsets, begin = spans(texts, space)
     code = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
