@@ -99,9 +99,9 @@ def added_up(prefix: np.ndarray, following: np.ndarray, n: np.ndarray) -> tuple[
 
 
 def stripes(texts: DataFrame, length: int, frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """(prefix, part, entries): each task's stripes for prefixes of `length` words.
+    """(prefix, part, following, n): each task's stripes for prefixes of `length` words.
 
-    `entries` counts next words; `hot` lists the prefixes that are split into parts.
+    `n` counts the next words in `following`; `hot` lists the prefixes that are split into parts.
     """
 
     most = HELD
@@ -114,9 +114,10 @@ def stripes(texts: DataFrame, length: int, frequent: np.ndarray, hot: np.ndarray
         new = np.ones(len(prefix), bool)
         new[1:] = (np.diff(prefix) != 0) | (np.diff(part) != 0)
         first = np.flatnonzero(new)
-        entries = pa.StructArray.from_arrays([pa.array(w.signed(following)), pa.array(n)], ["following", "n"])
-        ends = pa.array(np.append(first, len(prefix)).astype(np.int32))
-        return pa.record_batch({"prefix": w.signed(prefix[first]), "part": part[first], "entries": pa.ListArray.from_arrays(ends, entries)})
+        lists = lambda x: pa.ListArray.from_arrays(np.append(first, len(prefix)).astype(np.int32), x)
+        return pa.record_batch(
+            {"prefix": w.signed(prefix[first]), "part": part[first], "following": lists(w.signed(following)), "n": lists(n.astype(np.int32))}
+        )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -135,13 +136,13 @@ def stripes(texts: DataFrame, length: int, frequent: np.ndarray, hot: np.ndarray
         if held:
             yield split([added_up(*map(np.concatenate, zip(*held)))])
 
-    return texts.mapInArrow(build, "prefix long, part int, entries array<struct<following: long, n: long>>")
+    return texts.mapInArrow(build, "prefix long, part int, following array<long>, n array<int>")
 
 
 def merged(stripes: DataFrame, least: int) -> DataFrame:
     """(prefix, following, f): the entries of at least `least` in the sum of all stripes."""
     # The stripes of a prefix meet in one place; their entries are then added up without moving again.
-    entries = stripes.repartition("prefix", "part").select("prefix", "part", F.inline("entries"))
+    entries = stripes.repartition("prefix", "part").select("prefix", "part", F.inline(F.arrays_zip("following", "n")))
     total = entries.groupBy("prefix", "part", "following").agg(F.sum("n").alias("f"))
     return total.where(F.col("f") >= least).select("prefix", "following", "f")
 
@@ -227,8 +228,12 @@ def find_collocations(
     whole = lambda x: x.cast("decimal(38,0)")
     score = floor_div(whole(whole(number("a") * number("n")) * 1000), whole(number("l") * number("r"))).cast("long")
     best = cut.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    ranked = best.withColumn("rank", rank)
+    rank = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    if most is not None:
+        # The best of each part of a language first, so that no task sorts all of its phrases.
+        best = best.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).withColumn("rank", rank("lang", "part"))
+        best = best.where(F.col("rank") <= most)
+    ranked = best.withColumn("rank", rank("lang"))
     if most is not None:
         ranked = ranked.where(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
