@@ -71,6 +71,30 @@ FILL_REQUESTS = T.StructType(
     ]
 )
 
+SEEN_BLOCKS = T.StructType(
+    [
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("parent_hash", T.StringType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("block_time", T.LongType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]
+)
+
+LIVE_LOGS = T.StructType(
+    [
+        T.StructField("address", T.StringType()),
+        T.StructField("topics", T.ArrayType(T.StringType())),
+        T.StructField("data", T.StringType()),
+        T.StructField("tx_hash", T.StringType()),
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("log_index", T.IntegerType()),
+        T.StructField("removed", T.BooleanType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "tx_logs": TX_LOGS,
     "chain_txns": CHAIN_TXNS,
@@ -78,6 +102,8 @@ TABLES = {
     "stored_transfers": TRANSFERS,
     "staff_pay": STAFF_PAY,
     "fill_requests": FILL_REQUESTS,
+    "seen_blocks": SEEN_BLOCKS,
+    "live_logs": LIVE_LOGS,
 }
 
 TRANSFER_COLUMNS = [f.name for f in TRANSFERS.fields]
