@@ -49,12 +49,17 @@ def _three_words(topics: str = "topics") -> Column:
     return _flag(F.get(t, 1).rlike(WORD_PATTERN)) & _flag(F.get(t, 2).rlike(WORD_PATTERN))
 
 
+def is_transfer_event() -> Column:
+    """Three topics led by the Transfer hash and one data word, whatever `removed` and the other topics say."""
+    return (topic_count() == 3) & is_transfer_topic() & data_is_word()
+
+
 def is_transfer_shaped() -> Column:
     """Three well-formed topics led by the Transfer hash and one data word, whatever `removed` says.
 
     Cheap tests come first and no lambda is used, so the predicate stays in generated code.
     """
-    return (topic_count() == 3) & is_transfer_topic() & data_is_word() & _three_words()
+    return is_transfer_event() & _three_words()
 
 
 def is_usable_transfer() -> Column:

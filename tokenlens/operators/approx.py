@@ -1,9 +1,8 @@
 """Approximate and sampled statistics with stated error bounds.
 
 Quantiles use Spark's `percentile_approx` sketch (rank error at most n / accuracy),
-snapped to real input values; distinct counts use HyperLogLog++ with an exact count
-wherever the sketch says a group is small; sampling is a per-row hash draw, so the same
-seed picks the same rows however the input is split.
+snapped to real input values; distinct counts use theta sketches; sampling is a per-row
+hash draw, so the same seed picks the same rows however the input is split.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenlens.operators.activity import with_block_day
 from tokenlens.operators.stats import approx_quantiles
 
-# Below this sketch estimate a group's distinct count is recounted exactly.
-EXACT_BELOW = 1000
+#: Size of the sketches for distinct counts.
+SKETCH_BITS = 14
 
 
 def approx_median_gas(txns: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -31,27 +30,31 @@ def approx_daily_gas_quantiles(txns: DataFrame, blocks: DataFrame, accuracy: int
     return out.select("day", "n", "p50", "p90", "p99")
 
 
-def approx_distinct_senders(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per token: exact transfer count and approximate distinct senders and recipients.
+def party_sketches(decoded: DataFrame, *keys: str) -> DataFrame:
+    """Per token and `keys`: transfer count, and theta sketches of its senders and recipients.
 
-    Tokens whose estimate is below EXACT_BELOW are recounted exactly over their distinct
-    (token, address) pairs only, so small counts are exact and big tokens stay sketched.
+    Sketches of any parts of the data, such as days, merge into that of the whole.
     """
-    est = decoded.groupBy("token").agg(
-        F.count(F.lit(1)).alias("transfers"),
-        F.approx_count_distinct("from_address", rsd).alias("_s"),
-        F.approx_count_distinct("to_address", rsd).alias("_r"),
+    sketch = lambda c: F.theta_sketch_agg(c, SKETCH_BITS)
+    return decoded.groupBy("token", *keys).agg(
+        F.count(F.lit(1)).alias("transfers"), sketch("from_address").alias("senders"), sketch("to_address").alias("recipients")
     )
-    small = est.where((F.col("_s") < EXACT_BELOW) | (F.col("_r") < EXACT_BELOW)).select("token")
-    rows = decoded.join(small, "token", "left_semi")
-    exact_s = rows.select("token", "from_address").distinct().groupBy("token").agg(F.count(F.lit(1)).alias("_es"))
-    exact_r = rows.select("token", "to_address").distinct().groupBy("token").agg(F.count(F.lit(1)).alias("_er"))
-    joined = est.join(exact_s, "token", "left").join(exact_r, "token", "left")
-    return joined.select(
-        "token",
-        "transfers",
-        F.when(F.col("_s") < EXACT_BELOW, F.col("_es")).otherwise(F.col("_s")).cast("bigint").alias("approx_senders"),
-        F.when(F.col("_r") < EXACT_BELOW, F.col("_er")).otherwise(F.col("_r")).cast("bigint").alias("approx_recipients"),
+
+
+def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The sketches of party_sketches merged to one row per token and `keys`."""
+    merged = lambda c: F.theta_union_agg(c, SKETCH_BITS).alias(c)
+    return sketches.groupBy("token", *keys).agg(F.sum("transfers").alias("transfers"), merged("senders"), merged("recipients"))
+
+
+def approx_distinct_senders(decoded: DataFrame) -> DataFrame:
+    """Per token: exact transfer count and approximate distinct senders and recipients.
+
+    A sketch keeps up to 2**SKETCH_BITS hashes, so smaller counts are exact and larger ones have a
+    standard error of 0.8%.
+    """
+    return party_sketches(decoded).select(
+        "token", "transfers", F.theta_sketch_estimate("senders").alias("approx_senders"), F.theta_sketch_estimate("recipients").alias("approx_recipients")
     )
 
 

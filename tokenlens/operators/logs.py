@@ -121,9 +121,12 @@ def with_keys_of(logs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def withdrawn_logs(logs: DataFrame) -> DataFrame:
-    """Per Transfer-shaped log: whether any of its rows is a withdrawal, and when the first came."""
+    """Per Transfer log: whether any of its rows is a withdrawal, and when the first came.
+
+    Logs whose sender or recipient can't be read count, too, as a node withdraws them all the same.
+    """
     return (
-        logs.where(evm.is_transfer_shaped())
+        logs.where(evm.is_transfer_event())
         .groupBy(*LOG_KEY)
         .agg(
             F.max(F.col("removed").cast("int")).cast("boolean").alias("withdrawn"),

@@ -34,16 +34,15 @@ def fit_median_forecast(train: DataFrame) -> PipelineModel:
 
 
 def gas_price_forecast(txns: DataFrame, blocks: DataFrame, model_path: str | None = None, holdout: int = HOLDOUT_DAYS) -> DataFrame:
-    """Forecast the last `holdout` days' median gas price from the earlier days only.
+    """Forecast the median gas price of the series' last `holdout` days from the earlier ones only.
 
-    The series is the exact daily median (one row per day). Training uses days before
+    The series is the exact daily median, one row per day that has prices; others are no days of it. Training uses days before
     the holdout; the naive forecast repeats the last training day's median.
     """
     # One row per day: small enough to keep in memory across the fit and the forecast.
     series = daily_median_gas(txns, blocks).select("day", "median_gas").cache()
-    last_day = series.agg(F.max("day")).first()[0]
     first_day = series.agg(F.min("day")).first()[0]
-    cutoff = F.date_sub(F.lit(last_day), holdout - 1)
+    cutoff = F.lit(series.orderBy(F.desc("day")).limit(holdout).agg(F.min("day")).first()[0])
     data = _features(series, first_day).withColumn("label", F.log(F.col("median_gas").cast("double") + 1.0))
     train = data.where(F.col("day") < cutoff)
     test = data.where(F.col("day") >= cutoff)

@@ -14,13 +14,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlens.operators import activity, ingest, logs as logops, ordering, quality, report, requests, stats
+from tokenlens.operators import (
+    activity, ingest, logs as logops, ordering, quality, reorgs, report, requests, stats, stored, tracing,
+)
 from tokenlens.plans import export
 from tokenlens.plans.fill import FillSettings, fill
 from tokenlens.sources.sinks import checkpointed, new_location, work_dir, write_json, write_version
 from tokenlens.sources.tables import ChainTables, read_table, read_transfers
 from tokenlens.schemas import TRANSFERS
-from tokenlens.streaming import jobs as streams
+from tokenlens.streaming import jobs as streams, live
 from tokenlens.streaming.core import stream_root
 
 
@@ -229,6 +231,22 @@ def removed_log_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return removed
 
 
+def import_text_table(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Import an all-text transfers table; the rows with unreadable values are also written on their own."""
+    typed = spark.read.parquet(write_version(stored.import_text_transfers(rows), new_location(spark, "transfers")))
+    write_version(typed.where("unread <> ''"), new_location(spark, "unread_values"))
+    return typed
+
+
+def repair_stored_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table corrected from the chain, at a new location; changes per column are written beside it."""
+    t = ChainTables(spark, tables_dir)
+    fixed = stored.repair_stored_transfers(t.stored, _decoded(t), t.txns, t.blocks)
+    fixed = spark.read.parquet(write_version(fixed, new_location(spark, "transfers")))
+    write_version(stored.change_counts(fixed), new_location(spark, "repairs"))
+    return fixed
+
+
 def running_sum_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tokenlens.plans.maintenance import running_sum_arrival as arrival
 
@@ -398,6 +416,31 @@ def moving_avg_time_per_token(spark: SparkSession, tables_dir: str) -> DataFrame
     return activity.moving_avg_time_per_token(_decoded(t), t.txns, t.blocks)
 
 
+def trace_funds(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
+    """The accounts that the given or default account's tokens may have reached, and how first."""
+    t = ChainTables(spark, tables_dir)
+    s = settings or default_settings(t)
+    return tracing.trace_funds(logops.decoded_for(t.logs, token=s.token), s.account)
+
+
+# Reorganisations and the live feed
+
+
+def orphaned_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reorgs.orphaned_blocks(ChainTables(spark, tables_dir).seen_blocks)
+
+
+def reorged_block_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reorgs.reorged_block_report(ChainTables(spark, tables_dir).live_logs)
+
+
+def confirmed_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live feed's standing transfers with 12 blocks built on theirs."""
+    t = ChainTables(spark, tables_dir)
+    standing = reorgs.standing_transfers(reorgs.newest_state(t.live_logs))
+    return reorgs.confirmed_transfers(standing, t.live_logs, t.seen_blocks)
+
+
 # Feed and table health
 
 
@@ -454,19 +497,20 @@ def stream_ingest_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_gas_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ChainTables(spark, tables_dir)
-    stats_table = streams.stream_ingest_transfers(
-        spark, t.path("tx_logs"), t.txns, t.blocks, t.stored, default_settings(t), stream_root(spark, "gas_stats"),
-        with_stats=True,
+    return streams.stream_gas_stats(
+        spark, t.path("tx_logs"), t.txns, t.blocks, t.stored, default_settings(t), stream_root(spark, "gas_stats")
     )
-    return stats_table.read()
+
+
+def stream_live_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.stream_live_transfers(spark, ChainTables(spark, tables_dir).path("live_logs"), stream_root(spark, "live"))
 
 
 def stream_fill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ChainTables(spark, tables_dir)
-    table = streams.stream_fill_requests(
+    return streams.stream_fill_requests(
         spark, t.path("fill_requests"), t.logs, t.txns, t.blocks, t.stored, stream_root(spark, "requests")
     )
-    return table.read()
 
 
 def stream_daily_gas_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,11 @@ class ChainTables:
     @property
     def fill_requests(self) -> DataFrame:
         return read_named(self.spark, self.dir, "fill_requests")
+
+    @property
+    def seen_blocks(self) -> DataFrame:
+        return read_named(self.spark, self.dir, "seen_blocks")
+
+    @property
+    def live_logs(self) -> DataFrame:
+        return read_named(self.spark, self.dir, "live_logs")

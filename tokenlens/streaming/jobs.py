@@ -8,22 +8,23 @@ checkpoint: committed batches are not applied twice and late rows are merged in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokenlens.functions import evm
 from tokenlens.operators import ingest
+from tokenlens.operators.daily_stats import stats_across_days, stats_within_days
 from tokenlens.functions.exact import utc_date
 from tokenlens.operators.logs import LOG_KEY, decode_columns, quarantine_bad_logs
 from tokenlens.operators.ordering import moving_avg_time
-from tokenlens.operators.report import gas_stats
 from tokenlens.operators.requests import requests_incoming, validate_fill_requests
-from tokenlens.operators.stats import drop_unpriced
+from tokenlens.operators.stats import drop_unpriced, priced_transfers
 from tokenlens.plans.fill import FillSettings
 from tokenlens.schemas import FILL_REQUESTS, TRANSFERS, TX_LOGS
-from tokenlens.streaming.core import VersionedTable, run_to_end, stream_table
+from tokenlens.sources.sinks import checkpointed
 from tokenlens.sources.tables import path_exists
+from tokenlens.streaming.core import PartitionedTable, VersionedTable, run_to_end, stream_table
 
 UNMATCHED = T.StructType(
     [
@@ -77,10 +78,15 @@ def latest_versions(stream: DataFrame) -> DataFrame:
     return usable.select(*LOG_KEY, v.alias("v")).groupBy(*LOG_KEY).agg(F.min("v").alias("v"))
 
 
-def merge_versions(state: DataFrame, updates: DataFrame, relevant) -> DataFrame:
-    """Replace the state's rows for changed keys; keep keys that are or were relevant."""
+def changed_versions(state: DataFrame, updates: DataFrame, relevant: Column) -> DataFrame:
+    """The updates that count: of logs that are relevant now or were so before."""
     known = updates.join(state.select(*LOG_KEY), LOG_KEY, "left_semi")
-    changed = updates.where(relevant).unionByName(known).dropDuplicates(LOG_KEY)
+    return updates.where(relevant).unionByName(known).dropDuplicates(LOG_KEY)
+
+
+def merge_versions(state: DataFrame, updates: DataFrame, relevant: Column) -> DataFrame:
+    """Replace the state's rows for changed keys; keep keys that are or were relevant."""
+    changed = changed_versions(state, updates, relevant)
     return state.join(changed.select(*LOG_KEY), LOG_KEY, "left_anti").unionByName(changed)
 
 
@@ -102,6 +108,24 @@ def _head(blocks: DataFrame) -> int:
     return blocks.agg(F.max("block_number")).first()[0]
 
 
+#: Parts of the tables that are stored by transaction.
+TX_PARTS = 64
+
+
+def part_of_tx() -> Column:
+    return F.pmod(F.xxhash64("tx_hash"), F.lit(TX_PARTS))
+
+
+def transfers_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The transfers table that stream_ingest_transfers keeps under `root`."""
+    return PartitionedTable(spark, f"{root}/transfers", TRANSFERS, part_of_tx())
+
+
+def day_stats_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The statistics within each day that stream_ingest_transfers keeps under `root`."""
+    return PartitionedTable(spark, f"{root}/gas_stats", _DAY_STATS, F.datediff("day", F.lit("1970-01-01").cast("date")))
+
+
 def stream_ingest_transfers(
     spark: SparkSession,
     logs_path: str,
@@ -112,53 +136,84 @@ def stream_ingest_transfers(
     root: str,
     files_per_batch: int = 1,
     with_stats: bool = False,
-) -> VersionedTable:
+) -> PartitionedTable:
     """Keep the transfers table upserted with the account's priced transfers as logs arrive.
 
-    The state store resolves each log's latest version; the job keeps those of the
-    account and token (and of keys that once were) and rebuilds the incoming rows from
-    them each batch, so a late log with a larger (block, log_index) replaces an earlier
-    choice. Unmatched rows are reported per version.
+    The state store resolves each log's latest version. The job keeps those of the account and
+    token (and of keys that once were) and rebuilds the transactions in the parts of the table
+    that a batch touches. So a late log with a larger (block, log_index) replaces an earlier
+    choice, and parts without new logs keep their files. Unmatched rows are reported per part.
+    With `with_stats` the statistics of the days whose rows changed are rebuilt, too.
     """
     head = _head(blocks)
     a = settings.account
-    state = VersionedTable(spark, f"{root}/versions", RESOLVED)
-    table = VersionedTable(spark, f"{root}/transfers", TRANSFERS)
-    unmatched = VersionedTable(spark, f"{root}/unmatched", UNMATCHED)
-    stats = VersionedTable(spark, f"{root}/gas_stats", _GAS_STATS) if with_stats else None
+    state = PartitionedTable(spark, f"{root}/versions", RESOLVED, part_of_tx())
+    unmatched = PartitionedTable(spark, f"{root}/unmatched", UNMATCHED, part_of_tx())
+    table, stats = transfers_table(spark, root), day_stats_table(spark, root)
     relevant = (F.col("v.token") == settings.token) & ((F.col("v.from_address") == a) | (F.col("v.to_address") == a))
 
+    # Version 0 of the tables is what was stored before; batch n makes version n + 1.
+    table.commit(stored, 0, list(range(TX_PARTS)))
+    if with_stats and stats.current_version() is None:
+        within = stats_within_days(table.read())
+        stats.commit(within, table.current_version(), stats.parts_of(within))
+
+    def refresh_stats(version: int, parts: list[int]) -> None:
+        values = ["tx_hash", "ts", "gas_price"]
+        read = lambda v, side: priced_transfers(table.read(v, parts)).select(*values, F.lit(side).alias("side"))
+        both = read(version - 1, -1).union(read(version, 1))
+        changed = checkpointed(both.groupBy(*values).agg(F.sum("side").alias("side")).where("side <> 0").withColumn("day", utc_date("ts")))
+        days = stats.parts_of(changed)
+        if days:
+            kept = stats.read(version - 1, days).join(changed.where("side < 0").select("tx_hash"), "tx_hash", "left_anti")
+            stats.commit(stats_within_days(kept.select(*values).union(changed.where("side > 0").select(*values))), version, days)
+
     def apply(updates: DataFrame, batch_id: int) -> None:
-        if not state.has(batch_id):
-            state.commit(merge_versions(state.read(), updates, relevant), batch_id)
-        current = flat(state.read(batch_id).where(relevant)).where(F.col("block_number") <= head)
-        last = ingest.dedupe_last(current)
+        version = batch_id + 1
+        changed = checkpointed(changed_versions(state.read(batch_id), updates, relevant))
+        parts = state.parts_of(changed)
+        if not parts:
+            return
+        known = state.read(batch_id, parts).join(changed.select(*LOG_KEY), LOG_KEY, "left_anti")
+        state.commit(known.unionByName(changed), version, parts)
+        current = flat(state.read(version, parts).where(relevant)).where(F.col("block_number") <= head)
+        last = checkpointed(ingest.dedupe_last(current))
         incoming = ingest.normalize_transfers(drop_unpriced(ingest.enrich_transfers(last, txns, blocks)))
-        table.commit(ingest.upsert_transfers(stored, incoming), batch_id)
-        unmatched.commit(ingest.unmatched_transfers(last, txns, blocks), batch_id)
-        if stats is not None:
-            stats.commit(gas_stats(table.read(batch_id)), batch_id)
+        unmatched.commit(ingest.unmatched_transfers(last, txns, blocks), version, parts)
+        table.commit(ingest.upsert_transfers(table.read(0, parts), incoming), version, parts)
+        if with_stats:
+            refresh_stats(version, parts)
 
     logs = stream_table(spark, logs_path, TX_LOGS, files_per_batch)
     run_updates(latest_versions(logs), apply, f"{root}/checkpoint")
-    return stats if stats is not None else table
+    return table
 
 
-_GAS_STATS = T.StructType(
+_DAY_STATS = T.StructType(
     [
         T.StructField("tx_hash", T.StringType()),
         T.StructField("ts", T.TimestampType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("day", T.DateType()),
         T.StructField("gas_price", T.DecimalType(38, 0)),
+        T.StructField("day", T.DateType()),
+        T.StructField("pos", T.LongType()),
+        T.StructField("running_sum", T.DecimalType(38, 0)),
         T.StructField("moving_avg", T.DecimalType(38, 0)),
         T.StructField("window_size", T.IntegerType()),
-        T.StructField("running_sum", T.DecimalType(38, 0)),
-        T.StructField("day_total", T.DecimalType(38, 0)),
     ]
 )
 
 
+def stream_gas_stats(
+    spark: SparkSession, logs_path: str, txns: DataFrame, blocks: DataFrame, stored: DataFrame, settings: FillSettings, root: str, files_per_batch: int = 1
+) -> DataFrame:
+    """The gas statistics of the table that stream_ingest_transfers keeps, after all logs so far."""
+    stream_ingest_transfers(spark, logs_path, txns, blocks, stored, settings, root, files_per_batch, with_stats=True)
+    return stats_across_days(day_stats_table(spark, root).read())
+
+
+_FILLED = T.StructType([*TRANSFERS.fields, T.StructField("requested_at", T.TimestampType()), T.StructField("request_id", T.LongType())])
+
+
 def stream_fill_requests(
     spark: SparkSession,
     requests_path: str,
@@ -168,26 +223,35 @@ def stream_fill_requests(
     stored: DataFrame,
     root: str,
     files_per_batch: int = 1,
-) -> VersionedTable:
-    """Run the fill for each usable request as it arrives; later requests win per hash."""
-    table = VersionedTable(spark, f"{root}/transfers", TRANSFERS)
+) -> DataFrame:
+    """Run the fill for each usable request as it arrives; the latest request wins per hash.
+
+    Every row keeps the time and the number of the request that wrote it. So a request that was made
+    earlier but arrives later doesn't replace the rows of a later one.
+    """
+    table = PartitionedTable(spark, f"{root}/transfers", _FILLED, part_of_tx())
     rejected_root = f"{root}/rejected"
+    never = {"requested_at": F.lit(None).cast("timestamp"), "request_id": F.lit(None).cast("bigint")}
+    table.commit(stored.withColumns(never), 0, list(range(TX_PARTS)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
         checked = validate_fill_requests(batch)
         checked.where(~F.col("usable")).write.mode("overwrite").parquet(f"{rejected_root}/batch={batch_id}")
-        tagged = requests_incoming(logs, txns, blocks, batch)[0].join(
-            batch.select("request_id", "requested_at"), "request_id"
-        )
-        winners = ingest.dedupe_last(tagged, key=("tx_hash",), order=("requested_at", "request_id"))
-        current = table.read() if table.current_version() is not None else stored
-        table.commit(ingest.upsert_transfers(current, winners), batch_id)
+        if table.has(batch_id + 1):
+            return
+        filled = requests_incoming(logs, txns, blocks, batch)[0].join(batch.select("request_id", "requested_at"), "request_id")
+        filled = checkpointed(filled.select(*_FILLED.names))
+        parts = table.parts_of(filled)
+        if parts:
+            both = table.read(batch_id, parts).unionByName(filled)
+            table.commit(ingest.dedupe_last(both, key=("tx_hash",), order=("requested_at", "request_id")), batch_id + 1, parts)
 
     run_to_end(stream_table(spark, requests_path, FILL_REQUESTS, files_per_batch), apply, f"{root}/checkpoint")
-    return table
+    return table.read().select(*TRANSFERS.names)
+
 
+#: Blocks per part of the tables that are stored by block.
+PART_BLOCKS = 7200
 
 _TX_BLOCK = T.StructType([T.StructField("tx_hash", T.StringType()), T.StructField("block_number", T.LongType())])
 
@@ -299,10 +363,11 @@ _SEEN_LOG = T.StructType(
 def stream_dedupe_logs(spark: SparkSession, logs_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Each Transfer log once, with its first-seen version and whether it was later withdrawn.
 
-    The state of emitted logs is a versioned table; a withdrawal arriving later updates
-    the log's row instead of emitting it again.
+    The emitted logs are a table in parts of neighbouring blocks, of which a batch rewrites those
+    that it has logs of. A withdrawal arriving later updates the log's row instead of emitting
+    it again.
     """
-    state = VersionedTable(spark, f"{root}/logs", _SEEN_LOG)
+    state = PartitionedTable(spark, f"{root}/logs", _SEEN_LOG, F.floor(F.col("block_number") / PART_BLOCKS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if state.has(batch_id):
@@ -314,10 +379,12 @@ def stream_dedupe_logs(spark: SparkSession, logs_path: str, root: str, files_per
             F.min(F.when(~F.col("removed"), F.col("v"))).alias("first"),
             F.max(F.col("removed")).alias("withdrawn"),
         )
-        merged = state.read().unionByName(fresh).groupBy(*LOG_KEY).agg(
+        fresh = checkpointed(fresh)
+        parts = state.parts_of(fresh)
+        merged = state.read(batch_id - 1, parts).unionByName(fresh).groupBy(*LOG_KEY).agg(
             F.min("first").alias("first"), F.max("withdrawn").alias("withdrawn")
         )
-        state.commit(merged, batch_id)
+        state.commit(merged, batch_id, parts)
 
     run_to_end(stream_table(spark, logs_path, TX_LOGS, files_per_batch), apply, f"{root}/checkpoint")
     return state.read().where(F.col("first").isNotNull()).select(

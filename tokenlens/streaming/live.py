@@ -9,9 +9,7 @@ from pyspark.sql import types as T
 from tokenlens.operators.reorgs import LIVE_KEY, newest_state, standing_transfers
 from tokenlens.schemas import LIVE_LOGS
 from tokenlens.streaming.core import PartitionedTable, run_to_end, stream_table
-
-#: Blocks per part of the tables: new logs lie near the newest block, so a batch touches few parts.
-PART_BLOCKS = 7200
+from tokenlens.streaming.jobs import PART_BLOCKS
 
 _TRANSFER = T.StructType(
     [T.StructField("block_number", T.LongType())]
@@ -33,7 +31,10 @@ TRANSFERS_NOW = T.StructType([*_KEY, *_TRANSFER.fields])
 
 
 def live_tables(spark: SparkSession, root: str) -> tuple[PartitionedTable, PartitionedTable]:
-    """(states, transfers): the newest state of every log, and the transfers that stand."""
+    """(states, transfers): the newest state of every log, and the transfers that stand.
+
+    Both are stored by block. New logs lie near the newest one, so a batch touches few parts.
+    """
     part = lambda number: F.floor(F.col(number) / PART_BLOCKS)
     return (
         PartitionedTable(spark, f"{root}/states", STATES, part("number")),
