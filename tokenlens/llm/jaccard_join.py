@@ -10,10 +10,12 @@ How it runs on Spark:
 
 1. One pass counts word frequencies in a fixed number of slots; their table is small
    whatever the corpus size, and ranks the shingles.
-2. One pass gives each document's set signature, size and shortest prefix. Documents with
-   equal sets become one node, so a group of copies of any size costs one row later on.
-3. Nodes of similar size that share a prefix token are tied to the least such node. The connected components
-   of these ties split the nodes into groups which no link can leave.
+2. One pass gives each document's set a hash and a size. Documents with equal sets become one
+   node, so a group of copies of any size costs one row later on.
+3. Each set is dealt into parts by the shingles' hashes, more parts than two linked sets can
+   have differences. So linked sets agree in several parts, and how many is known from their
+   sizes. Only pairs that agree in so many parts are tied. The connected components of these
+   ties split the nodes into groups which no link can leave.
 4. The prefix join proper runs inside these groups on the whole sets. A large group is dealt
    out as pairs of blocks. Each task returns a spanning forest of the links it verified, so
    the output never grows with the number of pairs.
@@ -42,6 +44,10 @@ RAREST = 40
 RANK_BITS = 8
 #: Nodes per block of a large group.
 BLOCK_NODES = 2048
+#: Parts for each difference that two linked sets may have.
+PARTS_PER_DIFFERENCE = 1.15
+#: Sets that agree in one part are compared pair by pair up to this number; more of them form a group.
+LISTED = 32
 #: Longest extension of a prefix, and the cost of verifying a pair in look-ups.
 MOST_MATCHES = 4
 VERIFY_COST = 20
@@ -101,28 +107,22 @@ def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
-def set_table(docs: DataFrame, rarity: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, n_shingles, prefix): `node` stands for the set; an empty set has none."""
+def set_table(docs: DataFrame, rarity: np.ndarray, size: int) -> DataFrame:
+    """(doc_id, node, n_shingles): `node` stands for the set; an empty set has none."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in w.pieces(batches):
             codes, offsets = shingle_sets(piece.column("text"), rarity, size)
             sizes = np.diff(offsets)
-            length = np.where(sizes > 0, sizes - least_overlap(sizes, percent) + 1, 0)
-            ends = np.concatenate([[0], np.cumsum(length)])
-            take = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], length)
             yield pa.record_batch(
                 {
                     "doc_id": piece.column("doc_id").cast(pa.int64()),
                     "node": pa.array(w.signed(set_nodes(codes, offsets)), mask=sizes == 0),
                     "n_shingles": sizes.astype(np.int64),
-                    "prefix": pa.ListArray.from_arrays(ends.astype(np.int32), w.signed(codes[take])),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, node long, n_shingles long, prefix array<long>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, node long, n_shingles long")
 
 
 def set_nodes(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -209,20 +209,118 @@ def join_sets(codes: np.ndarray, offsets: np.ndarray, percent: int, side: np.nda
     return forest
 
 
-def candidate_ties(nodes: DataFrame, percent: int) -> DataFrame:
-    """Ties (a, b) between nodes (node, size, prefix) such that all links lie within their components.
+def set_parts(codes: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(part, set, need): a code for each part of each set, twice: as the larger set of a pair and as the smaller.
 
-    Linked sets share a prefix token and have similar sizes. Sizes fall into classes so wide
-    that two similar ones are in the same class or in neighbouring ones; a node joins its own
-    class and the next, and is tied to the least node with the same token and class.
+    Sizes fall into classes so wide that linked sets are in the same class or in neighbouring
+    ones. A pair is looked for in the class of its larger set, which gives the number of parts.
+    `need` is twice the number of parts in which the set agrees with any set linked to it, plus one
+    where it is the smaller one.
+    """
+    sizes = np.diff(offsets)
+    ratio = 100 / percent
+    own_class = np.floor(np.log(np.maximum(sizes, 1)) / math.log(ratio) + 1e-9).astype(np.int64)
+    owner, mixed = np.repeat(np.arange(len(sizes)), sizes), w.mix(codes)
+    for smaller in (0, 1):
+        level = own_class + smaller
+        largest = np.floor(ratio ** (level + 1) * (1 + 1e-9)).astype(np.int64)
+        differences = 2 * largest * (100 - percent) // (100 + percent)
+        count = np.where(sizes > 0, (PARTS_PER_DIFFERENCE * differences).astype(np.int64) + 1, 0)
+        first = np.concatenate([[0], np.cumsum(count)])
+        place = first[owner] + ((mixed >> np.uint64(20)) % count[owner].astype(np.uint64)).astype(np.int64)
+        sums, filled = np.zeros(first[-1], np.uint64), np.zeros(first[-1], bool)
+        np.add.at(sums, place, mixed)
+        filled[place] = True
+        of = np.repeat(np.arange(len(sizes)), count)
+        used = np.bincount(of[filled], minlength=len(sizes))
+        # Sets with few filled parts may agree in empty ones only.
+        keep = filled | (used <= differences)[of]
+        part = w.mix(sums + w.mix((level[of] << 32 | np.arange(first[-1]) - first[of]).astype(np.uint64)))
+        yield part[keep], of[keep], (2 * np.maximum(used - differences, 1) + smaller)[of[keep]]
+
+
+def listed_once(part: np.ndarray, node: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, sorted by part and node, without repeats; of several needs the least counts."""
+    new = np.ones(len(part), bool)
+    new[1:] = (part[1:] != part[:-1]) | (node[1:] != node[:-1])
+    first = np.flatnonzero(new)
+    return part[first], node[first], np.minimum.reduceat(need, first) if len(first) else need
+
+
+def runs_and_ties(part: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first, length, tied, to): the short runs of rows with one part, and for the rows of long runs the run's first.
+
+    A need of 0 stands for many rows.
+    """
+    new = np.ones(len(part), bool)
+    new[1:] = part[1:] != part[:-1]
+    first = np.flatnonzero(new)
+    length = np.diff(np.append(first, len(part)))
+    many = (length > LISTED) | (np.minimum.reduceat(need, first) == 0) if len(first) else length > 0
+    tied = np.flatnonzero(np.repeat(many, length) & ~new)
+    return first[~many], length[~many], tied, np.repeat(first, length)[tied]
+
+
+def agreeing_pairs(part: np.ndarray, node: np.ndarray, need: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(a, b, need): pairs of nodes in short runs, with the parts that they must share, and ties in long ones, with 0."""
+    first, length, tied, to = runs_and_ties(part, need)
+    yield node[to], node[tied], np.zeros(len(tied), np.int64)
+    for n in range(2, LISTED + 1):
+        at = first[length == n][:, None] + np.arange(n)
+        i, j = (at[:, k].ravel() for k in np.triu_indices(n, 1))
+        # Two smaller sets meet in their own class.
+        apart = (need[i] & need[j] & 1) == 0
+        i, j = i[apart], j[apart]
+        yield node[i], node[j], np.maximum(need[i], need[j]) >> 1
+
+
+def candidate_ties(docs: DataFrame, rarity: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Ties (a, b) between nodes such that all links lie within their connected components.
+
+    Sets that agree in a part are counted pair by pair where they are few. Where they are many,
+    all are tied to one of them. Tasks do so before the shuffle and pass on that one, so a part
+    that very many sets have doesn't crowd one task.
     """
-    tokens = nodes.select("node", "size", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    size_class = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
-    classes = F.explode(F.array(size_class, size_class + 1)).alias("class")
-    listed = tokens.join(shared.select("token"), "token").select("node", "token", classes)
-    first = listed.groupBy("token", "class").agg(F.min("node").alias("b"))
-    return listed.join(first, ["token", "class"]).where("node <> b").select(F.col("node").alias("a"), "b")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in w.pieces(batches):
+            codes, offsets = shingle_sets(piece.column("text"), rarity, size)
+            nodes = w.signed(set_nodes(codes, offsets))
+            for part, of, need in set_parts(codes, offsets, percent):
+                part, node = w.signed(part), nodes[of]
+                order = np.lexsort((node, part))
+                part, node, need = listed_once(part[order], node[order], need[order])
+                _, _, tied, to = runs_and_ties(part, need)
+                need[to] = 0
+                other = np.zeros(len(part), np.int64)
+                other[tied] = node[to]
+                is_tie = np.zeros(len(part), bool)
+                is_tie[tied] = True
+                yield pa.record_batch({"part": part, "node": node, "need": need.astype(np.int32), "other": pa.array(other, mask=~is_tie)})
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = lambda a, b, need: pa.record_batch({"a": a, "b": b, "need": need.astype(np.int32)})
+        held = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            tie = batch.column("other").is_valid().to_numpy(zero_copy_only=False)
+            columns = [batch.column(c).to_numpy() for c in ("part", "node", "need")]
+            yield out(columns[1][tie], batch.column("other").drop_null().to_numpy(), np.zeros(tie.sum()))
+            part, node, need = listed_once(*(np.concatenate([x, c[~tie]]) for x, c in zip(held, columns)))
+            # The last part may go on in the next batch.
+            cut = int(np.searchsorted(part, part[-1])) if len(part) else 0
+            for found in agreeing_pairs(part[:cut], node[:cut], need[:cut]):
+                yield out(*found)
+            held = [part[cut:], node[cut:], need[cut:]]
+            if len(held[0]) > LISTED:
+                yield out(np.repeat(held[1][:1], len(held[1]) - 1), held[1][1:], np.zeros(len(held[1]) - 1))
+                held = [held[0][:1], held[1][:1], np.zeros(1, np.int64)]
+        for found in agreeing_pairs(*held):
+            yield out(*found)
+
+    dealt = docs.select("text").mapInArrow(deal, "part long, node long, need int, other long")
+    pairs = dealt.repartition("part").sortWithinPartitions("part", "node").mapInArrow(pair, "a long, b long, need int")
+    agreed = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need"), F.min("need").alias("least"))
+    return agreed.where("least = 0 or n >= need").select("a", "b")
 
 
 def links_within_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame, rarity: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -277,10 +375,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members lack one. Other columns are ignored. An empty table gives no rows.
     """
     rarity = word_rarity(docs)
-    table = checkpointed(set_table(docs, rarity, size, percent))
-    nodes = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("prefix").alias("prefix"), F.max("n_shingles").alias("size"))
-    groups = connected_components(candidate_ties(nodes, percent))
-    links = links_within_groups(docs, nodes.select("node", "doc_id"), groups, rarity, size, percent)
+    table = checkpointed(set_table(docs, rarity, size))
+    nodes = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    groups = connected_components(candidate_ties(docs, rarity, size, percent))
+    links = links_within_groups(docs, nodes, groups, rarity, size, percent)
     linked = checkpointed(connected_components(links))
 
     placed = table.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
