@@ -24,7 +24,8 @@ def made_up(rng, n):
 
 def test_held_out_accuracy(spark, documents):
     rows, truth = made_up(random.Random(11), 1600)
-    docs = documents(rows)
+    # Columns of other names than the needed ones don't matter.
+    docs = documents(rows).withColumn("good", F.lit("x")).withColumn("chance", F.lit(1))
     labels = spark.createDataFrame([*truth[:800], (None, 1), (5, None), truth[3]], "doc_id long, good int")
     model = cotraining.fit_documents(docs, labels, F.col("good") == 1, sample=700, pool=500)
     got = cotraining.score_documents(docs, model).where("doc_id >= 800").collect()

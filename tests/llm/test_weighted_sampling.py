@@ -28,14 +28,14 @@ def test_edits_and_estimates(documents, monkeypatch):
         edited = a[: len(a) - len(a) // 3] + b[: len(a) // 3]
         want[doc, len(a), hashlib.sha256(edited.encode()).hexdigest()] += 1
     assert Counter((-10**9 if r.doc_id is None else r.doc_id, r.n_chars, r.edited_sha256) for r in got) == want
-    of = {r.doc_id: r for r in got}
+    # Repeated rows have different next documents, so the edit tells them apart.
+    of = {(r.doc_id, r.edited_sha256): r for r in got}
     for (doc, a), (_, b) in zip(ordered[3:-1], ordered[4:]):
-        r = of[doc]
         edited = a[: len(a) - len(a) // 3] + b[: len(a) // 3]
+        r = of[doc, hashlib.sha256(edited.encode()).hexdigest()]
         errors += [(r.near_edited - likeness(a, edited)), (r.near_next - likeness(a, b))]
         assert prints.setdefault(a, r.fingerprint) == r.fingerprint
-    # Uneven weights in bins of short texts bias the estimate a little.
-    assert abs(sum(errors) / len(errors)) < 0.04 and sum(e * e for e in errors) / len(errors) < 0.07**2
+    assert abs(sum(errors) / len(errors)) < 0.03 and sum(e * e for e in errors) / len(errors) < 0.06**2
 
 
 def test_weights_count(documents):

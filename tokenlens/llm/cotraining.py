@@ -28,7 +28,7 @@ PREFIX = 6
 OTHERS = 2 << WORD_BITS
 #: A word is a feature if it occurs in so many sample texts, and if the likelihood ratio says so
 #: clearly that it is more frequent in bad texts than in good ones.
-LEAST_TEXTS, LEAST_EVIDENCE = 3, 15.0
+LEAST_TEXTS, LEAST_EVIDENCE = 3, 10.0
 SHAPES = 8
 LANGUAGES = SOURCES = 64
 
@@ -96,19 +96,33 @@ def metadata_view(source: pa.Array, lang: pa.Array, texts: pa.Array) -> View:
     return View(np.tile(np.arange(n), 5), OTHERS + np.concatenate(columns), np.ones(5 * n), n)
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """(good, text_features, text_values, metadata_features, metadata_values) of rows with text, source, lang and good."""
+
+    def lists(view: View) -> list[pa.Array]:
+        order = np.argsort(view.row, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(view.row, minlength=view.rows))]).astype(np.int32)
+        return [pa.ListArray.from_arrays(ends, x[order]) for x in (view.feature.astype(np.int32), view.value.astype(np.float32))]
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in w.pieces(batches):
+            text, source, lang = (piece.column(c) for c in ("text", "source", "lang"))
+            columns = [piece.column("good"), *lists(text_view(text)), *lists(metadata_view(source, lang, text))]
+            yield pa.record_batch(columns, ["good", "text_features", "text_values", "metadata_features", "metadata_values"])
+
+    numbers = "text_features array<int>, text_values array<float>, metadata_features array<int>, metadata_values array<float>"
+    return rows.select("text", "source", "lang", "good").mapInArrow(make, f"good int, {numbers}")
+
+
 def views_of(table: pa.Table) -> tuple[View, View]:
-    """Both views of a table, made piece by piece; wordings of too few texts are left out."""
-    made, rows = ([], []), 0
-    for piece in w.pieces(table.to_batches()):
-        text, source, lang = (piece.column(c) for c in ("text", "source", "lang"))
-        for held, view in zip(made, (text_view(text), metadata_view(source, lang, text))):
-            held.append(((view.row + rows).astype(np.int32), view.feature.astype(np.int32), view.value.astype(np.float32)))
-        rows += piece.num_rows
+    """Both views of the rows that with_features gives; wordings of too few texts are left out."""
     out = []
-    for held in made:
-        row, feature, value = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int32),) * 3
+    for name in ("text", "metadata"):
+        features, values = (table.column(f"{name}_{x}").combine_chunks() for x in ("features", "values"))
+        row = np.repeat(np.arange(len(table), dtype=np.int32), features.value_lengths().to_numpy(zero_copy_only=False))
+        feature, value = features.flatten().to_numpy(), values.flatten().to_numpy()
         kept = (np.bincount(feature)[feature] >= LEAST_TEXTS) | (feature >= OTHERS) if len(feature) else np.zeros(0, bool)
-        out.append(View(row[kept], feature[kept], value[kept], rows))
+        out.append(View(row[kept], feature[kept], value[kept], len(table)))
     return out[0], out[1]
 
 
@@ -200,8 +214,8 @@ class CoTrained:
 
 
 def train(labelled: pa.Table, pool: pa.Table, rounds: int, share: float) -> CoTrained:
-    """`labelled` and `pool` have text, source and lang; `labelled` also good (0 or 1)."""
-    table = pa.concat_tables([labelled.select(pool.column_names), pool]).combine_chunks()
+    """`labelled` and `pool` are made by with_features; in `labelled`, good is 0 or 1."""
+    table = pa.concat_tables([labelled, pool])
     views = views_of(table)
     n, good = len(labelled), labelled.column("good").to_numpy().astype(float)
     tested = np.arange(n) % 4 == 0
@@ -227,6 +241,11 @@ def train(labelled: pa.Table, pool: pa.Table, rounds: int, share: float) -> CoTr
     base = np.clip(good.mean() if n else 0.5, 0.01, 0.99)
     model = CoTrained(*models, float(np.log(base / (1 - base))), 0.0)
     model.threshold = best_threshold(model.log_odds(*views)[:n][tested], good[tested])
+    # What calibration needed is known now, so the labels held back for it can teach, too.
+    for name, view, (rows, y) in zip(("text", "metadata"), views, lessons):
+        whole = fit(view, np.concatenate([rows, np.flatnonzero(tested)]), np.concatenate([y, good[tested]]))
+        whole.scale, whole.shift = getattr(model, name).scale, getattr(model, name).shift
+        setattr(model, name, whole)
     return model
 
 
@@ -247,20 +266,22 @@ def sampled(docs: DataFrame, most: int) -> DataFrame:
     return docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most)
 
 
-def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 4_000, pool: int = 1_500, rounds: int = 3) -> CoTrained:
+def fit_documents(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 6_000, pool: int = 6_000, rounds: int = 3) -> CoTrained:
     """Fit on `sample` labelled documents at most and a pool of `pool` unlabelled ones.
 
     `labels` has doc_id and the columns that `good` is made of. A null verdict is no label;
-    equal doc_ids count once, as bad if any label says so.
+    equal doc_ids count once, as bad if any label says so. Tasks turn the chosen texts into
+    features; the driver gets those alone. Other columns of `docs` are ignored.
     """
+    docs = docs.select("doc_id", "text", "source", "lang")
     ids = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("good")).where("good is not null")
     # Choose ids first: only the chosen texts move.
     chance = F.xxhash64("doc_id", F.lit(5))
     known = ids.orderBy(chance).limit(sample)
     others = docs.select("doc_id").join(ids, "doc_id", "left_anti").where("doc_id is not null").orderBy(chance).limit(pool)
-    columns = "text", "source", "lang"
-    labelled = docs.join(F.broadcast(known), "doc_id").orderBy(chance).select(*columns, "good")
-    return train(labelled.toArrow(), docs.join(F.broadcast(others), "doc_id").select(*columns).toArrow(), rounds, 0.1)
+    labelled = with_features(docs.join(F.broadcast(known), "doc_id").orderBy(chance))
+    unknown = docs.join(F.broadcast(others), "doc_id").withColumn("good", F.lit(None).cast("int"))
+    return train(labelled.toArrow(), with_features(unknown).toArrow(), rounds, 0.1)
 
 
 def score_documents(docs: DataFrame, model: CoTrained) -> DataFrame:

@@ -6,8 +6,9 @@ values and a uniform one from its hash alone; together with its weight they give
 sample of its bin. Two texts agree in a bin with a probability equal to the generalised Jaccard
 similarity of their weighted terms: the sum of the lesser weights over that of the greater ones.
 One draw per term serves all bins, so the work doesn't grow with the length of the signature.
-A frequent word would outweigh its bin; its weight is therefore cut into parts of at most
-`PART`, each a term of its own, of which two texts share as many as the lesser weight fills.
+The share of equal bins is unbiased only if all terms weigh the same. A word's weight is
+therefore cut into parts of `PART`, each a term of its own, of which two texts share as many as
+the lesser weight fills.
 
 All steps are Spark expressions. Texts are shuffled once, to stand beside their neighbours.
 """
@@ -17,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Samples per text.
 BINS = 64
-PART = 2
+#: Most occurrences of a word that share a term.
+PART = 1
 #: Rows per range of ids, and the most ranges.
 RANGE_ROWS, MOST_RANGES = 2000, 4096
 #: Hexadecimal digits that name a sample.
@@ -76,9 +79,10 @@ def fingerprint(samples: list[Column]) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal samples among the bins that either text fills; 1 for two empty texts."""
-    part = lambda x, k: F.substring(x, 1 + DIGITS * k, DIGITS)
-    same = sum(((part(a, k) == part(b, k)) & (part(a, k) != EMPTY)).cast("int") for k in range(BINS))
-    used = sum(((part(a, k) != EMPTY) | (part(b, k) != EMPTY)).cast("int") for k in range(BINS))
+    part = lambda x, k: F.substring(x, 1 + DIGITS * k, F.lit(DIGITS))
+    number = lambda test: F.size(F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), test))
+    used = number(lambda k: (part(a, k) != EMPTY) | (part(b, k) != EMPTY))
+    same = number(lambda k: (part(a, k) == part(b, k)) & (part(a, k) != EMPTY))
     return F.when(used == 0, 1.0).otherwise(same / used)
 
 
