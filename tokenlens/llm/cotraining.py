@@ -28,7 +28,9 @@ PREFIX = 6
 OTHERS = 2 << WORD_BITS
 #: A word is a feature if it occurs in so many sample texts, and if the likelihood ratio says so
 #: clearly that it is more frequent in bad texts than in good ones.
-LEAST_TEXTS, LEAST_EVIDENCE = 3, 10.0
+LEAST_TEXTS, LEAST_EVIDENCE = 3, 7.0
+#: Labelled rows are dealt into so many parts for calibration.
+FOLDS = 4
 SHAPES = 8
 LANGUAGES = SOURCES = 64
 
@@ -192,13 +194,12 @@ def fit(view: View, rows: np.ndarray, y: np.ndarray) -> Classifier:
     return Classifier(features[kept], logistic(row, column, value, len(rows), int(kept.sum()), y, importance))
 
 
-def calibrate(model: Classifier, view: View, rows: np.ndarray, y: np.ndarray) -> None:
-    """Fit scale and shift so that the model's log odds hold on these rows (Platt)."""
-    margin = model.margin(view)[rows]
-    n = len(rows)
+def calibration(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """The scale and shift with which margins are log odds on these rows (Platt)."""
+    n = len(margin)
     design = np.concatenate([np.arange(n), np.arange(n)]), np.repeat([0, 1], n), np.concatenate([margin, np.ones(n)])
-    model.scale, model.shift = logistic(*design, n, 2, y, np.ones(n), 0.1, 400)
-    model.scale = max(model.scale, 0.0)
+    scale, shift = logistic(*design, n, 2, y, np.ones(n), 0.1, 400)
+    return max(scale, 0.0), shift
 
 
 @dataclass
@@ -218,35 +219,42 @@ def train(labelled: pa.Table, pool: pa.Table, rounds: int, share: float) -> CoTr
     table = pa.concat_tables([labelled, pool])
     views = views_of(table)
     n, good = len(labelled), labelled.column("good").to_numpy().astype(float)
-    tested = np.arange(n) % 4 == 0
+    tested = np.arange(n) % FOLDS == 0
     lessons = [(np.flatnonzero(~tested), good[~tested])] * 2
+    new: tuple[list, list] = ([], [])  # what each view has been taught by the other
     open_rows = np.arange(n, len(table))
-    for k in range(rounds + 1):
-        models = [fit(view, *lesson) for view, lesson in zip(views, lessons)]
-        for model, view in zip(models, views):
-            calibrate(model, view, np.flatnonzero(tested), good[tested])
-        if k == rounds or not len(open_rows):
+    for _ in range(rounds):
+        if not len(open_rows):
             break
         taken = np.zeros(len(table), bool)
         for own, other in ((0, 1), (1, 0)):
-            odds = models[own].log_odds(views[own])[open_rows]
+            model = fit(views[own], *lessons[own])
+            model.scale, model.shift = calibration(model.margin(views[own])[:n][tested], good[tested])
+            odds = model.log_odds(views[own])[open_rows]
             order = np.argsort(odds)
             most = int(share * len(open_rows)) + 1
             # Only what is at least 95% sure by calibrated odds is passed on.
             bad, fine = order[:most][odds[order[:most]] < -3], order[::-1][:most][odds[order[::-1][:most]] > 3]
-            rows, y = lessons[other]
-            lessons[other] = np.concatenate([rows, open_rows[bad], open_rows[fine]]), np.concatenate([y, np.zeros(len(bad)), np.ones(len(fine))])
-            taken[open_rows[bad]] = taken[open_rows[fine]] = True
+            new[other].append((np.concatenate([open_rows[bad], open_rows[fine]]), np.repeat([0.0, 1.0], [len(bad), len(fine)])))
+            taken[new[other][-1][0]] = True
+        lessons = [tuple(map(np.concatenate, zip(lesson, more[-1]))) for lesson, more in zip(lessons, new)]
         open_rows = open_rows[~taken[open_rows]]
+
+    # In the end all labels teach. Calibration and threshold come from models that haven't seen the row.
+    fold, models, odds = np.arange(n) % FOLDS, [], []
+    for view, more in zip(views, new):
+        taught = [np.concatenate([x[k] for x in more]) if more else np.zeros(0, int) for k in (0, 1)]
+        learn = lambda rows: fit(view, np.concatenate([rows, taught[0]]), np.concatenate([good[rows], taught[1]]))
+        margin = np.zeros(n)
+        for k in range(FOLDS):
+            margin[fold == k] = learn(np.flatnonzero(fold != k)).margin(view)[:n][fold == k]
+        model = learn(np.arange(n))
+        model.scale, model.shift = calibration(margin, good)
+        models.append(model)
+        odds.append(model.scale * margin + model.shift)
     base = np.clip(good.mean() if n else 0.5, 0.01, 0.99)
-    model = CoTrained(*models, float(np.log(base / (1 - base))), 0.0)
-    model.threshold = best_threshold(model.log_odds(*views)[:n][tested], good[tested])
-    # What calibration needed is known now, so the labels held back for it can teach, too.
-    for name, view, (rows, y) in zip(("text", "metadata"), views, lessons):
-        whole = fit(view, np.concatenate([rows, np.flatnonzero(tested)]), np.concatenate([y, good[tested]]))
-        whole.scale, whole.shift = getattr(model, name).scale, getattr(model, name).shift
-        setattr(model, name, whole)
-    return model
+    prior = float(np.log(base / (1 - base)))
+    return CoTrained(*models, prior, best_threshold(odds[0] + odds[1] - prior, good))
 
 
 def best_threshold(odds: np.ndarray, good: np.ndarray) -> float:

@@ -79,7 +79,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 def _within(rows: DataFrame) -> DataFrame:
     """The rows (place, row_key, size, draw, room) that fit into `room` in the order of `draw`."""
-    even = 1 - F.exp(-F.col("draw"))
+    # Draws of good texts lie near 1 and those of poor ones far above; their logarithms spread over the ranges.
+    even = F.greatest(F.lit(0.0), F.least((F.log("draw") + 12) / 24, F.lit(1.0)))
     totals = running_totals(
         rows, [F.col("draw"), F.col("row_key")], [F.floor(even * n) for n in RANGES], {"upto": F.col("size")}, ["place"]
     )
