@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tokenlens.llm import collocations
+from tokenlens.llm import bitmaps, collocations
 
 SCHEMA = "doc_id long, lang string, text string, words array<long>, f long, phrase string"
 
@@ -61,7 +61,7 @@ def test_phrases_match_plain_counts(spark, monkeypatch, longest, least, percent,
 
 
 def test_crowded_bitmap_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "MAP_BITS", 5)
+    monkeypatch.setattr(bitmaps, "MAP_BITS", 5)
     rows = list(sample(random.Random(9), 80))
     df = spark.createDataFrame(rows, "lang string, text string")
     got = collocations.find_collocations(df, 4, 6)

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from tokenlens.functions.exact import floor_div
 from tokenlens.llm import words as w
+from tokenlens.llm.bitmaps import bitmap, in_bitmap
 from tokenlens.sources.sinks import checkpointed
 
 #: Bytes that end a piece of text; phrases don't reach over them.
 BREAK = np.zeros(256, bool)
 BREAK[[10, 11, 12, 13, *b".,;:!?"]] = True
-#: Bits of the position in the bitmap of frequent runs.
-MAP_BITS = 25
 #: Entries that a task collects before it passes stripes on.
 HELD = 1 << 22
 #: A prefix with a share of one in HOT of all words has its stripe split into PARTS.
@@ -73,21 +72,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "code", "word").agg(F.sum("f").alias("f"))
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """Which of the 2**MAP_BITS places hold the code of a phrase, eight places to a byte."""
-    place = F.shiftrightunsigned("code", 64 - MAP_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(32)).cast("int"))
-    found = phrases.groupBy(F.shiftright(place, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (MAP_BITS - 5), np.uint32)
-    out[found.column("at").to_numpy()] = found.column("bits").to_numpy().astype(np.uint32)
-    return out
-
-
-def in_bitmap(bits: np.ndarray, code: np.ndarray) -> np.ndarray:
-    place = code >> np.uint64(65 - (32 * len(bits)).bit_length())
-    return (bits[(place >> np.uint64(5)).astype(np.int64)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
-
-
 def added_up(prefix: np.ndarray, following: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same entries with one for each pair of prefix and next word, in their order."""
     order = np.lexsort((following, prefix))
@@ -182,7 +166,7 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFr
     for length in range(1, longest):
         # Fewer than HOT runs of one length can have such a share of all words.
         hot = latest.where(F.col("f") * HOT > every).select("code").toArrow().column(0).to_numpy().view(np.uint64)
-        entries = merged(stripes(texts, length, bitmap(latest), hot), least)
+        entries = merged(stripes(texts, length, bitmap(latest, F.col("code")), hot), least)
         latest = checkpointed(longer_phrases(entries, latest, single))
         phrases = phrases.union(latest)
     return phrases, totals
