@@ -67,3 +67,32 @@ def test_wrapped_texts_and_spdx_lines(documents):
     rows = [*enumerate(WRAPPED.values()), (10, "# SPDX-License-Identifier: Apache-2.0 OR MIT\nimport x")]
     got = {r.doc_id: r.licences for r in scan_licences(documents(rows)).collect()}
     assert got == {**{k: [name] for k, name in enumerate(WRAPPED)}, 10: ["Apache-2.0", "MIT"]}
+
+
+def gnu(name, version, what="program", later=True):
+    """The usual notice of a GNU licence."""
+    end = f"either version {version} of the License, or\n(at your option) any later version." if later else f"version {version} of the License."
+    return f"This {what} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {name} Public License as published by\nthe Free Software Foundation, {end}\n\nThis {what} is distributed in the hope that it will be useful."
+
+
+NOTICES = {
+    "AGPL-3.0-or-later": gnu("Affero General", "3"),
+    "LGPL-3.0-or-later": gnu("Lesser General", "3", "library"),
+    "LGPL-2.1-or-later": gnu("Lesser General", "2.1", "library"),
+    "LGPL-2.1": gnu("Lesser General", "2.1", "library", later=False),
+    "GPL-3.0-or-later": gnu("General", "3"),
+    "GPL-2.0": gnu("General", "2", later=False),
+    "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:",
+    "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "OFL-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.",
+}
+
+
+def test_notices_name_their_own_licence(documents):
+    got = {r.doc_id: r.licences for r in scan_licences(documents(list(enumerate(NOTICES.values())))).collect()}
+    assert got == {k: [name] for k, name in enumerate(NOTICES)}

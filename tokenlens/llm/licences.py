@@ -28,6 +28,24 @@ SPDX = (
 #: Words of which every licence sentence holds one; other sentences aren't normalised.
 HINT = r"(?i)licen[sc]|copyright|warrant|permi(?:t|ssion)|rights reserved|public domain|redistribut|liab|spdx"
 
+#: GNU licences: the words of the name before "public license", and the versions in normalised form.
+GNU = {"GPL": ("general", ("2", "3")), "LGPL": ("lesser general", ("2 1", "3")), "AGPL": ("affero general", ("3",))}
+#: What their notices start and end with; those of the second kind allow no later version.
+GNU_START = r"(?:this )?[a-z0-9]+ is free software you can redistribute it and or modify it under the terms of"
+
+
+def gnu_notices() -> dict[str, tuple[str, str]]:
+    """Identifier: licence and sentence pattern of each GNU licence's notice."""
+    out = {}
+    for short, (name, versions) in GNU.items():
+        for version in versions:
+            licence = f"{short}-{version.replace(' ', '.') if ' ' in version else version + '.0'}"
+            notice = f"{GNU_START} the gnu {name} public license as published by .*version {version} of the license"
+            out[f"{licence.lower()}-later"] = f"{licence}-or-later", f"{notice} or (?:at your option )?any later version"
+            out[f"{licence.lower()}-notice"] = licence, notice
+    return out
+
+
 #: Identifier: pattern of the normalised sentence (lower case, single blanks, no punctuation).
 SENTENCES = {
     **{f"spdx-{x}": f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', x.lower())}(?: with .*)?" for x in SPDX},
@@ -41,8 +59,7 @@ SENTENCES = {
     "as-is": r"(?:the|this) software is provided (?:by .* )?as is .*",
     "gpl2": r"(?:this .*)?(?:is )?licensed under the gnu general public license version 2",
     "gpl3": r"(?:this .*)?(?:is )?licensed under the gnu general public license version 3",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it .*version 3.*",
-    "gpl2-free": r"this program is free software you can redistribute it and or modify it .*version 2.*",
+    **{k: pattern for k, (_, pattern) in gnu_notices().items()},
     "gpl-hope": r"this program is distributed in the hope that it will be useful .*",
     "cc-by-nc4": r"(?:this .*)?(?:is )?licensed under (?:a |the )?(?:cc by nc|creative commons attribution noncommercial) 4 0.*",
     "cc-by4": r"(?:this .*)?(?:is )?licensed under (?:a |the )?(?:cc by|creative commons attribution) 4 0.*",
@@ -50,6 +67,14 @@ SENTENCES = {
     "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-name": r"(?:3 )?neither the name of .* may be used to endorse .*",
+    "mpl2": r"this source code form is subject to the terms of the mozilla public license v(?:ersion)?(?: 2 0)?",
+    "isc": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided .*",
+    "boost": r"(?:.* )?distributed under the boost software license version 1 0",
+    "zlib": r"permission is granted to anyone to use this software for any purpose including commercial applications .*",
+    "epl2": r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v|version )?2 0.*",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "ofl": r"this font software is licensed under the sil open font license version 1 1",
+    "cc-by-sa4": r"(?:this .*)?(?:is )?licensed under (?:a |the )?(?:cc by sa|creative commons attribution sharealike) 4 0.*",
     "public-domain": r"(?:this .*)?(?:is |has been )?(?:released|dedicated|placed) (?:in|into|to) the public domain",
     "all-rights": r"(?:copyright .*)?all rights reserved",
 }
@@ -61,9 +86,18 @@ RULES = {
     "MIT": ("mit-grant", "mit-notice"),
     "Apache-2.0": ("apache2",),
     "GPL-3.0": ("gpl3",),
-    "GPL-3.0-or-later": ("gpl-free",),
     "GPL-2.0": ("gpl2",),
-    "GPL-2.0-or-later": ("gpl2-free",),
+    **{licence: (k,) for k, (licence, _) in gnu_notices().items() if licence not in ("GPL-2.0", "GPL-3.0")},
+    "GPL-2.0-notice": ("gpl-2.0-notice",),
+    "GPL-3.0-notice": ("gpl-3.0-notice",),
+    "MPL-2.0": ("mpl2",),
+    "ISC": ("isc",),
+    "BSL-1.0": ("boost",),
+    "Zlib": ("zlib",),
+    "EPL-2.0": ("epl2",),
+    "Unlicense": ("unlicense",),
+    "OFL-1.1": ("ofl",),
+    "CC-BY-SA-4.0": ("cc-by-sa4",),
     "CC-BY-NC-4.0": ("cc-by-nc4",),
     "CC-BY-4.0": ("cc-by4",),
     "MIT-short": ("mit",),
@@ -73,7 +107,7 @@ RULES = {
 }
 
 #: Names under which short and long forms of a licence are reported together.
-REPORTED = {"MIT-short": "MIT"} | {f"SPDX-{x}": x.removesuffix("-only") for x in SPDX}
+REPORTED = {"MIT-short": "MIT", "GPL-2.0-notice": "GPL-2.0", "GPL-3.0-notice": "GPL-3.0"} | {f"SPDX-{x}": x.removesuffix("-only") for x in SPDX}
 
 #: The patterns for sentences in which line breaks and semicolons are kept as line breaks.
 WRAPPED = {k: p.replace(" ", r"[ \n]").replace(".*", r"[a-z0-9 \n]*?") for k, p in SENTENCES.items()}
