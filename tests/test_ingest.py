@@ -114,6 +114,17 @@ def test_round_by_round_with_head_far_above_the_logs(spark, n, growth):
     assert {r.rounds_run for r in got} == {rounds}
 
 
+def test_no_range_after_the_stopping_one_is_read(spark):
+    logs = logs_df(spark, [log_row(f"h{b}", b, 0, T, A, B, 1) for b in range(900, 1000)])
+    # Reading any log below block 937 is an error; rounds 0 to 2 end there.
+    guarded = logs.withColumn("data", F.when(F.col("block_number") < 937, F.raise_error(F.lit("read too far"))).otherwise(F.col("data")))
+    blocks = blocks_df(spark, [(999, 1)])
+    got = threshold_by_ranges(guarded, blocks, FillSettings.checked(A, T, 43)).collect()
+    assert len(got) == 63 and {r.rounds_run for r in got} == {3}
+    with pytest.raises(Exception, match="read too far"):
+        threshold_by_ranges(guarded, blocks, FillSettings.checked(A, T, 64))
+
+
 def test_upsert_replaces_whole_rows(spark):
     existing = transfers_df(spark, [("x", "2025-05-01 00:00:00", 10), ("y", "2025-05-02 00:00:00", 20)])
     incoming = transfers_df(spark, [("y", "2025-05-03 00:00:00", 25), ("z", "2025-05-03 00:00:00", 30)])

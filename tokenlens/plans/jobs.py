@@ -101,6 +101,14 @@ def take_recent_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taken.groupBy("tx_hash").agg(F.min("range_idx").alias("range_idx"))
 
 
+def threshold_by_ranges(spark: SparkSession, tables_dir: str, settings: FillSettings | None = None) -> DataFrame:
+    """The fill's selection made round by round, reading no block range that it doesn't need."""
+    from tokenlens.plans.maintenance import threshold_by_ranges as by_ranges
+
+    t = ChainTables(spark, tables_dir)
+    return by_ranges(t.logs, t.blocks, settings or default_settings(t))
+
+
 def dedupe_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ChainTables(spark, tables_dir)
     s = default_settings(t)
