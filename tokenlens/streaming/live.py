@@ -42,7 +42,7 @@ def live_tables(spark: SparkSession, root: str) -> tuple[PartitionedTable, Parti
     )
 
 
-def stream_live_transfers(spark: SparkSession, logs_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_live_transfers(spark: SparkSession, logs_path: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Follow a live log feed and keep a table of all transfers that stand; returns that table.
 
     A withdrawn transfer leaves the table and comes back when its log is delivered again. Every
