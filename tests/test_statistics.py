@@ -154,3 +154,13 @@ def test_ungrouped_median_of_wide_distinct_values_matches_python(spark, accuracy
     out = stats.exact_median(df, "v", accuracy=accuracy).first()
     assert out.n == len(values)
     assert out.median == Decimal(statistics.median(sorted(values)))
+
+
+def test_median_holds_when_every_run_sketches_another_bracket(spark, monkeypatch):
+    draw = F.java_method(F.lit("java.lang.Math"), F.lit("random")).cast("double")
+    bracket = F.array((draw * 500).cast("bigint") + 1, (draw * 499).cast("bigint") + 502)
+    df = spark.range(1, 1002).select("id", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("k"))
+    with monkeypatch.context() as m:
+        m.setattr(stats.F, "percentile_approx", lambda *_: bracket)
+        median = stats.exact_median(df, "id", keys=["k"])
+    assert {(r.k, r.n, int(r.median)) for r in median.collect()} == {(k, 1001, 501) for k in range(1, 21)}

@@ -96,6 +96,9 @@ def exact_median(
         *keys, "n", "_min", "_max", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
         k1.alias("_k1"), k2.alias("_k2"),
     )
+    # A sketch depends on the order in which its parts arrive, so another run gives other brackets.
+    # Every later step must see the same ones.
+    summary = checkpointed(summary)
 
     def bracketed(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
         small = F.broadcast(bounds) if few_groups or not keys else bounds
