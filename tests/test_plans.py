@@ -39,5 +39,11 @@ def test_global_statistics_do_not_run_in_one_task(spark, sf001):
             assert "windowspecdefinition(_lvl" in line or "windowspecdefinition(_chunk" in line or "_lvl" in line, line
 
 
+def test_duplicate_report_passes_over_single_logs_first(spark, sf001):
+    text = plan(jobs.duplicate_log_report(spark, sf001))
+    # The distinct counts copy whole rows; below them stands the filter on repeated logs.
+    assert "LeftSemi" in text.split("Expand", 1)[1] and "ShuffledHashJoin" in text
+
+
 def test_reference_data_present(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.01"))

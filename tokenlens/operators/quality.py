@@ -25,8 +25,12 @@ def late_log_report(logs: DataFrame, blocks: DataFrame, late_seconds: int = 3600
 def duplicate_log_report(logs: DataFrame) -> DataFrame:
     """Logs with more than one row: exact copies, withdrawal rows and conflicting versions."""
     full = F.struct(*[F.col(c) for c in logs.columns])
+    # Whole rows are held and compared only of logs that repeat; the others are passed over unsorted.
+    repeated = logs.groupBy(*[F.col(c).alias(f"_{c}") for c in LOG_KEY]).count().where("count > 1").hint("shuffle_hash")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOG_KEY]
     return (
-        logs.groupBy(*LOG_KEY)
+        logs.join(repeated, same, "left_semi")
+        .groupBy(*LOG_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(full).alias("_distinct"),
