@@ -65,3 +65,15 @@ def test_components_of_a_long_path_and_a_star(spark):
     random.Random(3).shuffle(edges)
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {k: 100 for k in range(100, 181)} | {k: 7 for k in [7, *range(20, 60)]}
+
+
+def test_a_common_passage_makes_no_large_group(spark, documents):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    passage, twin = words(12), words(30)
+    docs = documents([(k, f"{words(14)} {passage}") for k in range(60)] + [(k, f"{twin} x{k}") for k in (70, 71)])
+    rarity = jaccard_join.word_rarity(docs)
+    nodes = jaccard_join.set_table(docs, rarity, 5).select("node", "doc_id")
+    sets = jaccard_join.grouped_sets(docs, nodes, nodes.select("node", F.lit(1).cast("long").alias("component")), rarity, 5)
+    found = jaccard_join.split_groups(sets, 80).join(nodes, "node")
+    assert sorted(r.doc_id for r in found.collect()) == [70, 71]
