@@ -75,3 +75,11 @@ def test_amount_text_parsing_rejects_junk(spark):
     assert got["h7"].fits_uint256 and got["h7"].amount_value is None
     assert not got["h8"].fits_uint256
     assert got["h9"].digits == 39 and got["h9"].amount_value is None
+
+
+def test_packed_hex_is_short_and_comes_back(spark):
+    texts = ["0x" + "0a" * 20, "0x" + "0A" * 20, "0x" + "0a" * 20 + "\n", "0x", "", "a" * 20, "\0" * 20, "ä", None]
+    packed = evm.pack_hex(F.col("t"), 40)
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed.alias("p"), evm.unpack_hex(packed, 40).alias("u")).collect()
+    assert [r.u for r in rows] == texts and len(rows[0].p) == 20
+    assert len({r.p and bytes(r.p) for r in rows}) == len(texts)
