@@ -66,6 +66,15 @@ def test_orphaned_blocks(spark):
     assert reorgs.orphaned_blocks(seen_df(spark, [])).collect() == []
 
 
+def test_trees_are_climbed_by_numbers(spark, monkeypatch):
+    """Every round moves all blocks, so it shouldn't carry their hashes."""
+    moved = []
+    monkeypatch.setattr(reorgs, "climb", lambda nodes: moved.append(dict(nodes.dtypes)) or forest.climb(nodes))
+    blocks = random_blocks(random.Random(5), 40)
+    assert rows_of(reorgs.orphaned_blocks(seen_df(spark, blocks))) == sorted(plain_orphans(blocks), key=str)
+    assert len(moved) == 2 and all(types["node"] == types["parent"] == "bigint" for types in moved)
+
+
 def test_rounds_grow_with_the_logarithm_of_the_path(spark, monkeypatch):
     rounds = []
     monkeypatch.setattr(forest, "checkpointed", lambda df: rounds.append(1) or df.checkpoint())

@@ -23,6 +23,23 @@ def with_parent(seen: DataFrame) -> DataFrame:
     return seen.join(parents, known, "left").select(F.col("block_hash").alias("node"), "parent", "block_number", "seen_at")
 
 
+def numbered(seen: DataFrame) -> DataFrame:
+    """(node, hash, parent_hash, block_number): the best block first, so the smaller `node` is the better tip.
+
+    The hashes are packed; a number takes the place of one in all steps that move every block.
+    """
+    best_first = seen.orderBy(-F.col("block_number"), "seen_at", "block_hash")
+    packed = [evm.pack_hex(F.col(c), 64).alias(name) for c, name in (("block_hash", "hash"), ("parent_hash", "parent_hash"))]
+    return checkpointed(best_first.select(F.monotonically_increasing_id().alias("node"), *packed, "block_number"))
+
+
+def parent_numbers(blocks: DataFrame) -> DataFrame:
+    """(node, parent, block_number): `parent` is null where the block's parent is not in the table. `blocks` come from `numbered`."""
+    parents = blocks.select(F.col("hash").alias("above"), F.col("node").alias("parent"), F.col("block_number").alias("lower"))
+    known = (F.col("parent_hash") == F.col("above")) & (F.col("lower") < F.col("block_number"))
+    return blocks.select("node", "parent_hash", "block_number").join(parents, known, "left").select("node", "parent", "block_number")
+
+
 def orphaned_blocks(seen: DataFrame) -> DataFrame:
     """Every block that fell off its tree's surviving chain, with the fork and its replacement.
 
@@ -31,25 +48,31 @@ def orphaned_blocks(seen: DataFrame) -> DataFrame:
     ancestor, `depth` the number of parents up to it, and `replaced_by` the surviving block of
     the same height, if any.
     """
-    blocks = checkpointed(with_parent(seen))
-    order = F.struct((-F.col("block_number")).alias("height"), "seen_at", F.col("node").alias("hash"))
-    trees = climb(blocks.select("node", "parent", order.alias("value")))
-    trees = checkpointed(trees.join(blocks, "node").select("node", "root", "parent", "block_number", "least", order.alias("own")))
-    tips = trees.groupBy("root").agg(F.min("own").alias("tip"))
+    known = numbered(seen)
+    blocks = checkpointed(parent_numbers(known))
+    trees = climb(blocks.select("node", "parent", F.col("node").alias("value"))).select("node", "root", "least")
+    tips = trees.groupBy("root").agg(F.min("node").alias("tip"))
     # A block survives when the best block above it is its tree's tip.
-    placed = trees.join(tips, "root").withColumn("survives", (F.col("node") == F.col("root")) | (F.col("least") == F.col("tip")))
-    placed = checkpointed(placed.select("node", "root", "parent", "block_number", "survives"))
+    survives = (F.col("node") == F.col("root")) | (F.col("least") == F.col("tip"))
+    placed = checkpointed(trees.join(tips, "root").select("node", "root", survives.alias("survives")).join(blocks, "node"))
 
     lasting = placed.where("survives").select(F.col("node").alias("lasting"), F.col("block_number").alias("height"), F.col("root").alias("tree"))
     lost = placed.where("not survives").select("node", "parent", "block_number", "root")
     forks = lost.select(F.col("parent").alias("lasting")).join(lasting, "lasting", "left_semi").distinct()
     value = F.lit(0).alias("value")
-    branches = climb(lost.select("node", "parent", value).union(forks.select("lasting", F.lit(None).cast("string"), value)))
-    out = lost.join(branches.select("node", F.col("root").alias("fork_hash"), F.col("steps").alias("depth")), "node")
-    fork = lasting.select(F.col("lasting").alias("fork_hash"), F.col("height").alias("fork_number"))
+    branches = climb(lost.select("node", "parent", value).union(forks.select("lasting", F.lit(None).cast("long"), value)))
+    out = lost.join(branches.select("node", F.col("root").alias("fork"), F.col("steps").alias("depth")), "node")
     same_height = (F.col("root") == F.col("tree")) & (F.col("block_number") == F.col("height"))
-    return out.join(fork, "fork_hash").join(lasting, same_height, "left").select(
-        F.col("node").alias("block_hash"), "block_number", "fork_hash", "fork_number", "depth", F.col("lasting").alias("replaced_by")
+    out = checkpointed(out.join(lasting, same_height, "left").select("node", "block_number", "fork", "depth", "lasting"))
+
+    # Only the blocks that the result names get their hashes back.
+    named = out.select(F.explode(F.array("node", "fork", "lasting")).alias("node")).distinct()
+    named = checkpointed(known.join(named, "node", "left_semi").select("node", evm.unpack_hex(F.col("hash"), 64).alias("hash"), "block_number"))
+    own = named.select("node", F.col("hash").alias("block_hash"))
+    fork = named.select(F.col("node").alias("fork"), F.col("hash").alias("fork_hash"), F.col("block_number").alias("fork_number"))
+    instead = named.select(F.col("node").alias("lasting"), F.col("hash").alias("replaced_by"))
+    return out.join(own, "node").join(fork, "fork").join(instead, "lasting", "left").select(
+        "block_hash", "block_number", "fork_hash", "fork_number", "depth", "replaced_by"
     )
 
 
