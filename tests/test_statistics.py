@@ -1,9 +1,10 @@
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import blocks_df, transfers_df
+from helpers import UTC, addr, blocks_df, log_row, logs_df, transfers_df, txns_df
 from tokenlens.operators import activity, ordering, report, stats
 from tokenlens.plans import export
 
@@ -164,3 +165,31 @@ def test_median_holds_when_every_run_sketches_another_bracket(spark, monkeypatch
         m.setattr(stats.F, "percentile_approx", lambda *_: bracket)
         median = stats.exact_median(df, "id", keys=["k"])
     assert {(r.k, r.n, int(r.median)) for r in median.collect()} == {(k, 1001, 501) for k in range(1, 21)}
+
+
+def test_account_statistics_of_crowded_accounts(spark):
+    """A busy account goes through the ordered scan, others don't; a versioned log and one without a block are in between."""
+    late = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [log_row(f"h{i}", 100 + i // 3, i, addr("T"), addr("busy"), addr(f"x{i % 7}"), 1) for i in range(40)]
+    rows += [log_row("h3", 101, 3, addr("T"), addr("busy"), addr("new"), 1, ingested=late), log_row("h5", 999, 0, addr("T"), addr("busy"), addr("busy"), 1)]
+    logs, txns = logs_df(spark, rows), txns_df(spark, [(f"h{i}", 0, None if i == 8 else i) for i in range(40)])
+    blocks = blocks_df(spark, [(b, 1740787200 + b // 2) for b in range(100, 120)])
+    want = []
+    sides = {(a, i) for i in range(40) for a in ("busy", "new" if i == 3 else f"x{i % 7}")} - {("busy", 5)}
+    for account in {a for a, _ in sides}:
+        own = sorted((i for a, i in sides if a == account and i not in (0, 8)), key=lambda i: (-((100 + i // 3) // 2), f"h{i}"))
+        for k, i in enumerate(own):
+            last = own[max(0, k - 6) : k + 1]
+            want.append((addr(account), f"h{i}", k + 1, i, (2 * sum(last) + len(last)) // (2 * len(last)), sum(own[: k + 1])))
+    for most in (1 << 20, 20):
+        got = activity.gas_stats_per_account(logs, txns, blocks, most).drop("token", "ts").collect()
+        assert sorted((r[0], r[1], *map(int, r[2:])) for r in got) == sorted(want)
+
+
+def test_account_statistics_move_rows_three_times(spark):
+    logs = logs_df(spark, [log_row("h1", 1, 0, addr("T"), addr("a"), addr("b"), 1)])
+    stats = activity.gas_stats_per_account(logs, txns_df(spark, [("h1", 1, 5)]), blocks_df(spark, [(1, 9)]))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    # By block, by transaction and by account; prices and block times come to the rows.
+    assert sum("Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line for line in plan.split("\n")) == 3
+    assert plan.count("Exchange ") <= 5
