@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tokenlens.llm import bitmaps, collocations
@@ -70,3 +71,13 @@ def test_crowded_bitmap_changes_nothing(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert collocations.find_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_stripes_travel_in_bundles(spark):
+    """Many prefixes share a row, and no entry is lost or in two bundles."""
+    text = " ".join(f"w{k * 7 % 9001}" for k in range(20_000))
+    texts = spark.createDataFrame([("en", 1, text)] * 2, "lang string, lang_code long, text string").coalesce(1)
+    every = np.full(1 << 20, (1 << 32) - 1, np.uint32)
+    rows = collocations.stripes(texts, 1, every, np.zeros(0, np.uint64)).collect()
+    assert 0 < len(rows) <= collocations.BUNDLES < len({p for r in rows for p in r.prefix})
+    assert sum(sum(r.n) for r in rows) == 2 * 19_999
