@@ -125,6 +125,21 @@ def test_no_range_after_the_stopping_one_is_read(spark):
         threshold_by_ranges(guarded, blocks, FillSettings.checked(A, T, 64))
 
 
+def test_a_round_is_one_small_query(spark):
+    logs = logs_df(spark, [log_row(f"h{b}", b, 0, T, A, B, 1) for b in range(790, 1000)])
+    blocks = blocks_df(spark, [(999, 1)])
+    context = spark.sparkContext
+    context.setJobGroup("rounds", "rounds")
+    try:
+        got = threshold_by_ranges(logs, blocks, FillSettings.checked(A, T, 160))
+        jobs = context.statusTracker().getJobIdsForGroup("rounds")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert got.first().rounds_run == 8
+    # At most a shuffle and its result per round, and the same for the head block.
+    assert len(jobs) <= 2 * 8 + 2
+
+
 def test_upsert_replaces_whole_rows(spark):
     existing = transfers_df(spark, [("x", "2025-05-01 00:00:00", 10), ("y", "2025-05-02 00:00:00", 20)])
     incoming = transfers_df(spark, [("y", "2025-05-03 00:00:00", 25), ("z", "2025-05-03 00:00:00", 30)])
