@@ -41,3 +41,11 @@ def test_without_labels(spark, documents):
     docs = documents([(1, "a b"), (2, None)])
     model = cotraining.fit_documents(docs, labels, F.col("good") == 1)
     assert all(r.keep for r in cotraining.score_documents(docs, model).collect())
+
+
+def test_wordings_are_collected_without_values(spark):
+    text = " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(600))
+    rows = spark.createDataFrame([(text, "s", "en", 1)] * 20, "text string, source string, lang string, good int")
+    found = cotraining.with_features(rows).toArrow()
+    # 600 words and as many beginnings of words, at four bytes each.
+    assert found.nbytes < 20 * 1200 * 5
